@@ -36,11 +36,26 @@ def require_same_schema(left: DataFrame, right: DataFrame) -> None:
         raise ValueError(f"schemas differ: left {lt} vs right {rt}")
 
 
-def multiset_counts(left: DataFrame, right: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per distinct row of either side with its copies on each side."""
+def multiset_counts(
+    left: DataFrame,
+    right: DataFrame,
+    columns: list[str] | None = None,
+    left_weight: str | None = None,
+    right_weight: str | None = None,
+) -> DataFrame:
+    """One row per distinct row of either side with its copies on each side.
+
+    A side given with a weight column holds pre-counted rows (a row standing
+    for ``weight`` copies), as partial counts of a stream do.
+    """
     columns = columns or left.columns
-    tagged = left.select(*[_q(c) for c in columns], F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*[_q(c) for c in columns], F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+
+    def weight(name: str | None) -> Column:
+        return F.col(name).cast("bigint") if name else F.lit(1).cast("bigint")
+
+    zero = F.lit(0).cast("bigint")
+    tagged = left.select(*[_q(c) for c in columns], weight(left_weight).alias("_l"), zero.alias("_r")).unionByName(
+        right.select(*[_q(c) for c in columns], zero.alias("_l"), weight(right_weight).alias("_r"))
     )
     return tagged.groupBy(*[_q(c) for c in columns]).agg(
         F.sum("_l").cast("bigint").alias(LEFT_COUNT), F.sum("_r").cast("bigint").alias(RIGHT_COUNT)

@@ -262,3 +262,59 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# ------------------------------------------------------- features and bundle
+
+
+def census_feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which census column feeds each slot of the fitted feature vector."""
+    train = usable_training_rows(spark, data_dir)
+    indexer, assembler = cm.feature_stages(CENSUS_SPEC)
+    assembled = assembler.transform(indexer.fit(train).transform(train.limit(1)))
+    slots = trees.vector_slots(assembled)
+    rows = [(s.index, s.name, "continuous" if s.categories is None else "categorical") for s in slots]
+    return spark.createDataFrame(rows, "slot int, feature string, role string")
+
+
+def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable row of both files as its label code and 11-slot vector
+    (codes fitted on training rows; an unseen category gets the next code)."""
+    from pyspark.ml.feature import StringIndexer
+
+    from tablewise.plans.census_data import clean_rows, usable
+
+    train = usable_training_rows(spark, data_dir)
+    indexer, assembler = cm.feature_stages(CENSUS_SPEC)
+    feature_model = indexer.fit(train).setHandleInvalid("keep")
+    label_model = StringIndexer(
+        inputCol=LABEL, outputCol=cm.LABEL_CODE, stringOrderType="frequencyDesc", handleInvalid="keep"
+    ).fit(train)
+    rows = usable(clean_rows(spark, data_dir))
+    assembled = assembler.transform(feature_model.transform(label_model.transform(rows)))
+    return assembled.select(
+        "line_id",
+        "file",
+        F.col(cm.LABEL_CODE).cast("int").alias("label_code"),
+        vector_to_array("features").alias("features"),
+    )
+
+
+def run_census_inference_bundle(spark: SparkSession, input_dir: str, output_dir: str, seed: int = cm.SEED) -> DataFrame:
+    """Fit the census tree, save encoders + assembly + tree + label decoder as
+    one pipeline model, reload it and score the test file without labels.
+    Predictions are written under ``output_dir``."""
+    from pyspark.ml import PipelineModel
+
+    fitted = cm.fit_census_tree(spark, input_dir, seed)
+    bundle = fitted.scoring_model()
+    bundle.write().save(f"{output_dir}/bundle")
+    reloaded = PipelineModel.load(f"{output_dir}/bundle")
+    unlabeled = usable_test_rows(spark, input_dir).drop(LABEL)
+    predictions = reloaded.transform(unlabeled).select("line_id", "predicted_label")
+    return materialize(predictions, f"{output_dir}/predictions")
+
+
+def census_inference_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the saved and reloaded census bundle for unlabeled test rows."""
+    return run_census_inference_bundle(spark, data_dir, new_output_dir(spark, "census-inference-bundle"))

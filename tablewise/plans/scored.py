@@ -64,8 +64,9 @@ def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(truth_rows(spark, data_dir), codes)
 
 
-def evaluation(attached: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Coverage and accuracy of the scorer in one row."""
+def evaluation(attached: DataFrame, orphans: DataFrame, orphan_weight: str | None = None) -> DataFrame:
+    """Coverage and accuracy of the scorer in one row. ``orphans`` holds the
+    scored lines without a truth row (pre-counted in ``orphan_weight`` if given)."""
     status = F.col("status")
     scored = status == "scored"
     summary = attached.agg(
@@ -75,7 +76,8 @@ def evaluation(attached: DataFrame, orphans: DataFrame) -> DataFrame:
         F.count_if(status.isin("invalid", "conflict")).alias("invalid_rows"),
         F.count_if(scored & (F.col("predicted_code") == F.col("label_code"))).alias("correct"),
     )
-    orphan_count = orphans.agg(F.count(F.lit(1)).alias("orphan_lines"))
+    counted = F.sum(F.col(orphan_weight)) if orphan_weight else F.count(F.lit(1))
+    orphan_count = orphans.agg(F.coalesce(counted, F.lit(0)).alias("orphan_lines"))
     accuracy = F.try_divide(F.col("correct").cast("double"), F.col("scored_rows").cast("double"))
     one = F.lit(1).alias("_one")
     return summary.select("*", one).join(orphan_count.select("*", one), "_one").select(
