@@ -1,8 +1,8 @@
 """String helpers built from Spark's JVM-side functions (no Python UDFs).
 
 White space means the six ASCII characters space, tab, line feed, vertical
-tab, form feed and carriage return. Spark's own ``trim``/``ltrim`` only remove
-spaces, so these helpers use anchored regular expressions instead.
+tab, form feed and carriage return. The helpers trim with that character set
+(a plain scan, no regular expression); only the number check uses a pattern.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The white space characters: space, tab, LF, VT, FF, CR.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 # A decimal number with an optional sign: 12, -3, +4.5, 7., .5
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # An optionally signed run of digits.
@@ -24,15 +25,15 @@ def _col(c: Column | str) -> Column:
 
 def has_text(c: Column | str) -> Column:
     """True when the string holds a character other than white space."""
-    return _col(c).rlike(r"[^ \t\n\x0B\f\r]")
+    return F.length(strip_ws(c)) > 0
 
 
 def strip_leading_ws(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+", "")
+    return F.ltrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_ws(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def read_number(c: Column | str) -> Column:

@@ -49,6 +49,49 @@ def usable(df: DataFrame, spec: FeatureSpec = CENSUS_SPEC) -> DataFrame:
     return df.where(cond)
 
 
+def usable_flag(spec: FeatureSpec = CENSUS_SPEC):
+    cond = F.col(f"`{spec.label}`").isNotNull()
+    for c in spec.features:
+        cond = cond & F.col(f"`{c}`").isNotNull()
+    return cond
+
+
+class PreparedCensus:
+    """Census rows cleaned once and written, with a ``usable`` flag.
+
+    Jobs that read the rows several times (fitting, scoring, reports) start
+    from this table: the parsing runs once in parallel, and every later
+    selection is a column filter the Parquet reader applies itself.
+    """
+
+    def __init__(self, clean: DataFrame):
+        self.clean = clean
+
+    @property
+    def train(self) -> DataFrame:
+        return self.clean.where((F.col("file") == TRAIN_FILE) & F.col("usable")).drop("usable")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.clean.where((F.col("file") == TEST_FILE) & F.col("usable")).drop("usable")
+
+    @property
+    def usable_rows(self) -> DataFrame:
+        return self.clean.where(F.col("usable")).drop("usable")
+
+    @property
+    def labelled(self) -> DataFrame:
+        return self.clean.where(F.col(LABEL).isNotNull()).drop("usable")
+
+
+def prepare_census(spark: SparkSession, data_dir: str, output_dir: str) -> PreparedCensus:
+    """Clean every census line once into ``<output_dir>/census_clean``."""
+    from tablewise.session import materialize
+
+    clean = clean_rows(spark, data_dir).withColumn("usable", usable_flag())
+    return PreparedCensus(materialize(clean, f"{output_dir}/census_clean"))
+
+
 def usable_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(clean_rows(spark, data_dir).where(F.col("file") == TRAIN_FILE))
 
@@ -88,30 +131,29 @@ def census_bad_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | N
 def census_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named data checks over the raw lines, one pass-or-fail row per check.
 
-    All five counts come from one aggregation over the lines (plus the
-    distinct-line count, which needs its own grouping by file and line).
+    One pass: lines are grouped by (file, text) with their copy count
+    (combined map-side), each check is evaluated once per distinct line and
+    weighted by its copies, and a single global aggregation sums the five
+    failure counts.
     """
-    lines = census_lines(spark, data_dir)
+    grouped = census_lines(spark, data_dir).groupBy("file", "line").agg(F.count(F.lit(1)).alias("n"))
     checks = census.line_checks(F.col("line"))
     non_empty = ~checks["empty"]
-    counts = lines.agg(
-        F.count_if(checks["empty"]).alias("lines_not_empty"),
-        F.count_if(non_empty & checks["field_count"]).alias("fifteen_fields"),
-        F.count_if(non_empty & checks["bad_number"]).alias("numbers_readable"),
-        F.count_if(non_empty & checks["bad_label"]).alias("label_known"),
-    )
-    names = ["lines_not_empty", "fifteen_fields", "numbers_readable", "label_known"]
-    per_check = counts.unpivot([], names, "function_name", "failing")
-    # Rows beyond the first copy of each (file, line): rows minus distinct lines.
-    repeats = (
-        lines.where(non_empty)
-        .groupBy("file", "line")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failing"))
-        .select(F.lit("lines_not_repeated").alias("function_name"), "failing")
+    n = F.col("n")
+
+    def weighted(cond, value=n):
+        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("bigint")
+
+    names = ["lines_not_empty", "fifteen_fields", "numbers_readable", "label_known", "lines_not_repeated"]
+    counts = grouped.agg(
+        weighted(checks["empty"]).alias(names[0]),
+        weighted(non_empty & checks["field_count"]).alias(names[1]),
+        weighted(non_empty & checks["bad_number"]).alias(names[2]),
+        weighted(non_empty & checks["bad_label"]).alias(names[3]),
+        # Rows beyond the first copy of each (file, line): rows minus distinct lines.
+        weighted(non_empty, n - 1).alias(names[4]),
     )
-    long = per_check.unionByName(repeats)
-    return check_report(long)
+    return check_report(counts.unpivot([], names, "function_name", "failing"))
 
 
 def check_report(failures: DataFrame) -> DataFrame:
@@ -129,32 +171,26 @@ def check_report(failures: DataFrame) -> DataFrame:
 
 
 def census_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines, clean rows, usable rows, mean age, capital gain, high share."""
-    lines = census_lines(spark, data_dir)
-    parsed = census.parse_lines(lines)
-    clean = census.clean_parsed(parsed)
-    usable_flag = F.col(f"`{LABEL}`").isNotNull()
+    """Per file: lines, clean rows, usable rows, mean age, capital gain, high share.
+
+    One scan and one aggregation: blank lines are kept but flagged, and
+    contribute only to the line count.
+    """
+    clean = census.clean_parsed(census.parse_lines(census_lines(spark, data_dir), keep_blank=True))
+    kept = ~F.col("is_blank")
+    usable_flag = kept & F.col(f"`{LABEL}`").isNotNull()
     for c in CENSUS_SPEC.features:
         usable_flag = usable_flag & F.col(f"`{c}`").isNotNull()
-    per_file_clean = clean.groupBy("file").agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(usable_flag).alias("usable_rows"),
-        F.avg("age").alias("mean_age"),
-        F.sum("`capital-gain`").alias("capital_gain_sum"),
-        F.avg(F.when(F.col(LABEL).isNotNull(), (F.col(LABEL) == LABEL_HIGH).cast("double"))).alias(
+    return clean.groupBy("file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(kept).cast("bigint").alias("clean_rows"),
+        F.count_if(usable_flag).cast("bigint").alias("usable_rows"),
+        F.avg(F.when(kept, F.col("age"))).alias("mean_age"),
+        F.sum(F.when(kept, F.col("`capital-gain`"))).alias("capital_gain_sum"),
+        F.avg(F.when(kept & F.col(LABEL).isNotNull(), (F.col(LABEL) == LABEL_HIGH).cast("double"))).alias(
             "high_share"
         ),
     )
-    per_file_lines = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
-    return per_file_lines.join(per_file_clean, "file", "left").select(
-        "file",
-        "lines",
-        F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"),
-        F.coalesce("usable_rows", F.lit(0)).cast("bigint").alias("usable_rows"),
-        "mean_age",
-        "capital_gain_sum",
-        "high_share",
-    )
 
 
 def census_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

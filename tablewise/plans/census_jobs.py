@@ -29,7 +29,7 @@ from tablewise.operators.evaluate import (
     misclassified,
 )
 from tablewise.plans import census_model as cm
-from tablewise.plans.census_data import CENSUS_SPEC, usable_test_rows, usable_training_rows
+from tablewise.plans.census_data import CENSUS_SPEC, PreparedCensus, prepare_census
 from tablewise.session import materialize, new_output_dir
 from tablewise.sources.census import KNOWN_LABELS, LABEL, LABEL_HIGH, LABEL_LOW
 
@@ -40,9 +40,8 @@ def _feature_columns() -> list:
     return [F.col(f"`{c}`") for c in CENSUS_SPEC.features]
 
 
-def _score_test(spark: SparkSession, fitted: cm.FittedClassifier, data_dir: str, path: str, leaf: bool) -> DataFrame:
+def _score_test(spark: SparkSession, fitted: cm.FittedClassifier, test: DataFrame, path: str, leaf: bool) -> DataFrame:
     """Score usable test rows once and keep everything reports need."""
-    test = usable_test_rows(spark, data_dir)
     scored = fitted.score(test).select(
         "line_id",
         *_feature_columns(),
@@ -67,8 +66,9 @@ def _classes(fitted: cm.FittedClassifier) -> list[str]:
 def run_census_tree_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = cm.SEED) -> DataFrame:
     """Train the depth-5 census tree, score the test file and write its
     reports under ``output_dir``. Returns the prediction table."""
-    fitted = cm.fit_census_tree(spark, input_dir, seed)
-    scored = _score_test(spark, fitted, input_dir, f"{output_dir}/scored", leaf=True)
+    data = prepare_census(spark, input_dir, output_dir)
+    fitted = cm.fit_census_tree(data.train, seed)
+    scored = _score_test(spark, fitted, data.test, f"{output_dir}/scored", leaf=True)
     nodes = cm.node_table(spark, fitted, f"{output_dir}/model")[0]
     _write(accuracy_error(scored), f"{output_dir}/evaluation")
     _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion")
@@ -76,9 +76,8 @@ def run_census_tree_job(spark: SparkSession, input_dir: str, output_dir: str, se
     _write(spark.createDataFrame(nodes, trees.NODE_SCHEMA), f"{output_dir}/nodes")
     _write(cm.rules_with_accuracy(spark, nodes, scored), f"{output_dir}/rules")
     _write(misclassified(scored).drop("leaf"), f"{output_dir}/misclassified")
-    train = usable_training_rows(spark, input_dir)
     pd_table = cm.partial_dependence(
-        spark, fitted, [nodes], train, scored, rows_dir=f"{output_dir}/partial_dependence_rows"
+        spark, fitted, [nodes], data.train, scored, rows_dir=f"{output_dir}/partial_dependence_rows"
     )
     _write(pd_table, f"{output_dir}/partial_dependence")
     return scored.select(*PREDICTION_COLUMNS)
@@ -87,16 +86,16 @@ def run_census_tree_job(spark: SparkSession, input_dir: str, output_dir: str, se
 def run_census_forest_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = cm.SEED) -> DataFrame:
     """Train the 50-tree census forest, score the test file and write its
     reports (rules of every tree included) under ``output_dir``."""
-    fitted = cm.fit_census_forest(spark, input_dir, seed)
-    scored = _score_test(spark, fitted, input_dir, f"{output_dir}/scored", leaf=False)
+    data = prepare_census(spark, input_dir, output_dir)
+    fitted = cm.fit_census_forest(data.train, seed)
+    scored = _score_test(spark, fitted, data.test, f"{output_dir}/scored", leaf=False)
     forest_nodes = cm.node_table(spark, fitted, f"{output_dir}/model")
     _write(accuracy_error(scored), f"{output_dir}/evaluation")
     _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion")
     _write(cm.importance_table(spark, fitted), f"{output_dir}/importances")
     _write(cm.forest_rules(spark, forest_nodes), f"{output_dir}/rules")
     _write(misclassified(scored), f"{output_dir}/misclassified")
-    train = usable_training_rows(spark, input_dir)
-    pd_table = cm.partial_dependence(spark, fitted, forest_nodes, train, scored)
+    pd_table = cm.partial_dependence(spark, fitted, forest_nodes, data.train, scored)
     _write(pd_table, f"{output_dir}/mean_score_by_value")
     return scored.select(*PREDICTION_COLUMNS)
 
@@ -141,20 +140,21 @@ def surrogate_fidelity(aligned: DataFrame) -> DataFrame:
 def run_census_surrogate_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = cm.SEED) -> DataFrame:
     """Fit the forest, relabel the training rows with its predictions, fit a
     depth-5 tree on them with the same label codes, and measure fidelity."""
-    forest = cm.fit_census_forest(spark, input_dir, seed)
-    forest_test = _score_test(spark, forest, input_dir, f"{output_dir}/forest_scored", leaf=False)
+    data = prepare_census(spark, input_dir, output_dir)
+    forest = cm.fit_census_forest(data.train, seed)
+    forest_test = _score_test(spark, forest, data.test, f"{output_dir}/forest_scored", leaf=False)
     _write(accuracy_error(forest_test), f"{output_dir}/forest_evaluation")
     _write(confusion_matrix(forest_test, _classes(forest)), f"{output_dir}/forest_confusion")
 
     relabeled = materialize(
-        forest.score(usable_training_rows(spark, input_dir))
+        forest.score(data.train)
         .drop(LABEL, "features", "rawPrediction", "probability", "prediction")
         .drop(*[c + cm.CODE_SUFFIX for c in CENSUS_SPEC.categorical])
         .withColumnRenamed("predicted_label", LABEL),
         f"{output_dir}/relabeled_training",
     )
     surrogate = cm.fit_classifier(relabeled, cm.census_tree(seed), label_model=forest.label_model)
-    surrogate_test = _score_test(spark, surrogate, input_dir, f"{output_dir}/surrogate_scored", leaf=True)
+    surrogate_test = _score_test(spark, surrogate, data.test, f"{output_dir}/surrogate_scored", leaf=True)
 
     def code(c):
         return F.when(F.col(c) == LABEL_HIGH, 1.0).when(F.col(c) == LABEL_LOW, 0.0)
@@ -194,31 +194,36 @@ def census_surrogate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_census_surrogate_job(spark, data_dir, new_output_dir(spark, "census-surrogate-job"))
 
 
+def _fitted_tree(spark: SparkSession, data_dir: str, name: str) -> tuple[str, PreparedCensus, cm.FittedClassifier]:
+    out = new_output_dir(spark, name)
+    data = prepare_census(spark, data_dir, out)
+    return out, data, cm.fit_census_tree(data.train)
+
+
 def census_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 census features ranked by the tree's impurity-decrease importance."""
-    return cm.importance_table(spark, cm.fit_census_tree(spark, data_dir))
+    _, _, fitted = _fitted_tree(spark, data_dir, "census-feature-importance")
+    return cm.importance_table(spark, fitted)
 
 
 def census_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the fitted census tree as one flat row."""
-    fitted = cm.fit_census_tree(spark, data_dir)
-    nodes = cm.node_table(spark, fitted, new_output_dir(spark, "census-tree-model"))[0]
+    out, _, fitted = _fitted_tree(spark, data_dir, "census-tree-nodes")
+    nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
     return spark.createDataFrame(nodes, trees.NODE_SCHEMA)
 
 
 def census_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable rule per leaf with its test rows and test accuracy."""
-    out = new_output_dir(spark, "census-tree-rules")
-    fitted = cm.fit_census_tree(spark, data_dir)
+    out, data, fitted = _fitted_tree(spark, data_dir, "census-tree-rules")
     nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
-    scored = _score_test(spark, fitted, data_dir, f"{out}/scored", leaf=True)
+    scored = _score_test(spark, fitted, data.test, f"{out}/scored", leaf=True)
     return cm.rules_with_accuracy(spark, nodes, scored)
 
 
 def census_tree_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted census tree as one nested JSON document, also written to a file."""
-    out = new_output_dir(spark, "census-tree-json")
-    fitted = cm.fit_census_tree(spark, data_dir)
+    out, _, fitted = _fitted_tree(spark, data_dir, "census-tree-json")
     nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
     doc = spark.createDataFrame([(trees.tree_json(nodes),)], "tree_json string")
     doc.coalesce(1).write.text(f"{out}/tree_json")
@@ -228,18 +233,15 @@ def census_tree_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted probability of >50K with age, education or
     marital-status forced to each of its training values."""
-    out = new_output_dir(spark, "census-partial-dependence")
-    fitted = cm.fit_census_tree(spark, data_dir)
+    out, data, fitted = _fitted_tree(spark, data_dir, "census-partial-dependence")
     nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
-    test = materialize(usable_test_rows(spark, data_dir), f"{out}/test_rows")
-    train = usable_training_rows(spark, data_dir)
-    return cm.partial_dependence(spark, fitted, [nodes], train, test, rows_dir=f"{out}/per_row_scores")
+    return cm.partial_dependence(spark, fitted, [nodes], data.train, data.test, rows_dir=f"{out}/per_row_scores")
 
 
 def census_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable test row's class probabilities and raw class weights."""
-    fitted = cm.fit_census_tree(spark, data_dir)
-    scored = fitted.score(usable_test_rows(spark, data_dir))
+    _, data, fitted = _fitted_tree(spark, data_dir, "census-class-scores")
+    scored = fitted.score(data.test)
     return scored.select(
         "line_id",
         *class_columns_by_label("rawPrediction", fitted.labels, {LABEL_LOW: "raw_low", LABEL_HIGH: "raw_high"}),
@@ -269,7 +271,8 @@ if __name__ == "__main__":
 
 def census_feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which census column feeds each slot of the fitted feature vector."""
-    train = usable_training_rows(spark, data_dir)
+    data = prepare_census(spark, data_dir, new_output_dir(spark, "census-feature-slots"))
+    train = data.train
     indexer, assembler = cm.feature_stages(CENSUS_SPEC)
     assembled = assembler.transform(indexer.fit(train).transform(train.limit(1)))
     slots = trees.vector_slots(assembled)
@@ -282,15 +285,14 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     (codes fitted on training rows; an unseen category gets the next code)."""
     from pyspark.ml.feature import StringIndexer
 
-    from tablewise.plans.census_data import clean_rows, usable
-
-    train = usable_training_rows(spark, data_dir)
+    data = prepare_census(spark, data_dir, new_output_dir(spark, "census-feature-vectors"))
+    train = data.train
     indexer, assembler = cm.feature_stages(CENSUS_SPEC)
     feature_model = indexer.fit(train).setHandleInvalid("keep")
     label_model = StringIndexer(
         inputCol=LABEL, outputCol=cm.LABEL_CODE, stringOrderType="frequencyDesc", handleInvalid="keep"
     ).fit(train)
-    rows = usable(clean_rows(spark, data_dir))
+    rows = data.usable_rows
     assembled = assembler.transform(feature_model.transform(label_model.transform(rows)))
     return assembled.select(
         "line_id",
@@ -306,11 +308,12 @@ def run_census_inference_bundle(spark: SparkSession, input_dir: str, output_dir:
     Predictions are written under ``output_dir``."""
     from pyspark.ml import PipelineModel
 
-    fitted = cm.fit_census_tree(spark, input_dir, seed)
+    data = prepare_census(spark, input_dir, output_dir)
+    fitted = cm.fit_census_tree(data.train, seed)
     bundle = fitted.scoring_model()
     bundle.write().save(f"{output_dir}/bundle")
     reloaded = PipelineModel.load(f"{output_dir}/bundle")
-    unlabeled = usable_test_rows(spark, input_dir).drop(LABEL)
+    unlabeled = data.test.drop(LABEL)
     predictions = reloaded.transform(unlabeled).select("line_id", "predicted_label")
     return materialize(predictions, f"{output_dir}/predictions")
 

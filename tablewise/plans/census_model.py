@@ -27,15 +27,8 @@ from pyspark.sql import functions as F
 from tablewise.operators import trees
 from tablewise.operators.evaluate import accuracy_error, confusion_matrix, misclassified
 from tablewise.operators.features import FeatureSpec
-from tablewise.plans.census_data import (
-    CENSUS_SPEC,
-    clean_rows,
-    usable,
-    usable_test_rows,
-    usable_training_rows,
-)
-from tablewise.session import new_output_dir
-from tablewise.sources.census import LABEL, LABEL_HIGH, LABEL_LOW, TEST_FILE, TRAIN_FILE
+from tablewise.plans.census_data import CENSUS_SPEC
+from tablewise.sources.census import LABEL, LABEL_HIGH
 
 SEED = 42
 CODE_SUFFIX = trees.CODE_SUFFIX
@@ -140,12 +133,14 @@ def fit_classifier(
     return FittedClassifier(spec, label_model, feature_model, assembler, model, slots)
 
 
-def fit_census_tree(spark: SparkSession, data_dir: str, seed: int = SEED) -> FittedClassifier:
-    return fit_classifier(usable_training_rows(spark, data_dir), census_tree(seed))
+def fit_census_tree(train: DataFrame, seed: int = SEED) -> FittedClassifier:
+    """The census tree fitted on usable training rows."""
+    return fit_classifier(train, census_tree(seed))
 
 
-def fit_census_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> FittedClassifier:
-    return fit_classifier(usable_training_rows(spark, data_dir), census_forest(seed))
+def fit_census_forest(train: DataFrame, seed: int = SEED) -> FittedClassifier:
+    """The census forest fitted on usable training rows."""
+    return fit_classifier(train, census_forest(seed))
 
 
 # ------------------------------------------------------------ explanation

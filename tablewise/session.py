@@ -51,7 +51,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A small table stored as one file with one row group scans as a single
+    partition, so its parsing and scoring would run on one core. Such an
+    input is redistributed round-robin (a cheap shuffle of a small table);
+    a large input already has more splits than cores and is left as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

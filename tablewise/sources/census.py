@@ -67,25 +67,26 @@ def _pieces(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Positional text columns ``_c0`` .. ``_c14`` for every non-blank line.
 
     Pieces are kept exactly as written (leading blanks, label dots); missing
-    and empty pieces are NULL; pieces after the 15th are ignored.
+    and empty pieces are NULL; pieces after the 15th are ignored. With
+    ``keep_blank`` blank lines stay too, flagged by ``is_blank``, so one scan
+    can count lines and clean rows together.
     """
     pieces = _pieces(F.col("line"))
-    return lines.where(has_text("line")).select(
-        "line_id",
-        "file",
-        *[F.nullif(F.get(pieces, i), F.lit("")).alias(f"_c{i}") for i in range(N_FIELDS)],
-    )
+    fields = [F.nullif(F.get(pieces, i), F.lit("")).alias(f"_c{i}") for i in range(N_FIELDS)]
+    if keep_blank:
+        return lines.select("line_id", "file", (~has_text("line")).alias("is_blank"), *fields)
+    return lines.where(has_text("line")).select("line_id", "file", *fields)
 
 
 def _clean_field(name: str, raw: Column) -> Column:
     if name in NUMERIC_COLUMNS:
         return read_number(raw).alias(name)
     if name == LABEL:
-        return F.regexp_replace(strip_leading_ws(raw), r"\.", "").alias(name)
+        return F.replace(strip_leading_ws(raw), F.lit("."), F.lit("")).alias(name)
     return strip_leading_ws(raw).alias(name)
 
 
@@ -93,9 +94,11 @@ def clean_parsed(parsed: DataFrame) -> DataFrame:
     """Typed census rows from parsed lines: leading white space stripped,
     columns named, numbers read as doubles (NULL when unreadable), every dot
     removed from the label. '?' stays a category of its own."""
+    extra = [c for c in parsed.columns if c not in ("line_id", "file", *RAW_COLUMNS)]
     return parsed.select(
         "line_id",
         "file",
+        *extra,
         *[_clean_field(name, F.col(raw)) for name, raw in zip(CENSUS_COLUMNS, RAW_COLUMNS)],
     )
 
@@ -125,7 +128,7 @@ def line_checks(line: Column) -> dict[str, Column]:
     """Each validation of a raw line on its own, as boolean columns."""
     pieces = _pieces(line)
     numeric_ok = [is_number(F.get(pieces, CENSUS_COLUMNS.index(c))) for c in NUMERIC_COLUMNS]
-    label_text = F.regexp_replace(strip_ws(F.get(pieces, N_FIELDS - 1)), r"\.", "")
+    label_text = F.replace(strip_ws(F.get(pieces, N_FIELDS - 1)), F.lit("."), F.lit(""))
     return {
         "empty": ~has_text(line),
         "field_count": F.size(pieces) != N_FIELDS,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import diff
 from tablewise.plans import census_model as cm
 from tablewise.plans import compare, scored, search
-from tablewise.plans.census_data import CENSUS_SPEC
+from tablewise.plans.census_data import CENSUS_SPEC, prepare_census
 from tablewise.session import new_output_dir, read_table
 from tablewise.sources import census
 from tablewise.sources.census import TEST_FILE
@@ -78,7 +78,7 @@ def run_census_stream_score(
 def census_stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the census tree for test lines scored as a stream."""
     out = new_output_dir(spark, "census-stream-score")
-    fitted = cm.fit_census_tree(spark, data_dir)
+    fitted = cm.fit_census_tree(prepare_census(spark, data_dir, out).train)
     return run_census_stream_score(spark, fitted, data_dir, out, file_pattern="census_lines.parquet")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewise.plans import census_jobs
 from tablewise.plans import census_model as cm
 from tablewise.plans.census_data import usable_test_rows, usable_training_rows
+from tablewise.session import new_output_dir
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,7 @@ def test_feature_importance_laws(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def fitted_tree(spark, data_dir):
-    from tablewise.session import new_output_dir
-
-    fitted = cm.fit_census_tree(spark, data_dir)
+    fitted = cm.fit_census_tree(usable_training_rows(spark, data_dir))
     nodes = cm.node_table(spark, fitted, new_output_dir(spark, "test-tree"))[0]
     return fitted, nodes
 

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablewise.plans import census_jobs, census_model, compare, scored, search
+from tablewise.plans import census_model, compare, scored, search
+from tablewise.plans.census_data import prepare_census
 from tablewise.streaming import jobs
 from tablewise.streaming.batches import BatchLog
 
@@ -87,7 +88,8 @@ def test_scored_stream_accuracy_resumes(spark, data_dir):
 def test_census_streams_resume(spark, data_dir):
     src, out_clean, out_score = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     parts = chunks(f"{data_dir}/census_lines.parquet", 4)
-    fitted = census_model.fit_census_tree(spark, data_dir)
+    data = prepare_census(spark, data_dir, tempfile.mkdtemp())
+    fitted = census_model.fit_census_tree(data.train)
     land(parts[:2], src, 0)
     jobs.run_census_clean_stream(spark, src, out_clean, max_files=1)
     jobs.run_census_stream_score(spark, fitted, src, out_score, max_files=1)
@@ -99,5 +101,5 @@ def test_census_streams_resume(spark, data_dir):
     assert same_rows(clean, census_clean(spark, data_dir).select(*clean.columns))
     quarantine = spark.read.parquet(f"{out_clean}/quarantine").select("line_id", "file", "reason")
     assert same_rows(quarantine, census_bad_lines(spark, data_dir))
-    batch = fitted.score(census_jobs.usable_test_rows(spark, data_dir)).select("line_id", "predicted_label")
+    batch = fitted.score(data.test).select("line_id", "predicted_label")
     assert same_rows(scored_rows, batch)
