@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import trees
-from tablewise.operators.evaluate import accuracy_error, confusion_matrix, misclassified
 from tablewise.operators.features import FeatureSpec
 from tablewise.plans.census_data import CENSUS_SPEC
 from tablewise.sources.census import LABEL, LABEL_HIGH

@@ -3,7 +3,6 @@ on made-up lines that include the dirt the real files carry."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tablewise.plans.scored import parse_codes
 from tablewise.sources import census
