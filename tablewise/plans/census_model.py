@@ -48,7 +48,12 @@ def census_tree(seed: int = SEED) -> DecisionTreeClassifier:
 
 
 def census_forest(seed: int = SEED) -> RandomForestClassifier:
-    """The census forest: 50 gini trees, depth 10, at most 100 bins."""
+    """The census forest: 50 gini trees, depth 10, at most 100 bins.
+
+    Each row's current node is cached between levels (``cacheNodeIds``), so
+    deep levels do not re-route every row from the root; this changes how the
+    forest is computed, not the forest.
+    """
     return RandomForestClassifier(
         labelCol=LABEL_CODE,
         featuresCol="features",
@@ -57,6 +62,7 @@ def census_forest(seed: int = SEED) -> RandomForestClassifier:
         maxDepth=10,
         maxBins=100,
         seed=seed,
+        cacheNodeIds=True,
     )
 
 
