@@ -182,15 +182,21 @@ def side_by_side(
     a missing side) and ``status`` ('changed', 'left_only', 'right_only').
     """
     counts = counts if counts is not None else multiset_counts(left, right, [*keys, *values])
-    unmatched = counts.select(
-        *[_q(c) for c in [*keys, *values]],
-        F.greatest(F.col(LEFT_COUNT) - F.col(RIGHT_COUNT), F.lit(0)).alias("_l"),
-        F.greatest(F.col(RIGHT_COUNT) - F.col(LEFT_COUNT), F.lit(0)).alias("_r"),
-    ).where((F.col("_l") > 0) | (F.col("_r") > 0))
+    # Written once (lineage cut) and shared by both sides' numbering.
+    unmatched = (
+        counts.select(
+            *[_q(c) for c in [*keys, *values]],
+            F.greatest(F.col(LEFT_COUNT) - F.col(RIGHT_COUNT), F.lit(0)).alias("_l"),
+            F.greatest(F.col(RIGHT_COUNT) - F.col(LEFT_COUNT), F.lit(0)).alias("_r"),
+        )
+        .where((F.col("_l") > 0) | (F.col("_r") > 0))
+        .checkpoint()
+    )
 
     def side(copies: str, prefix: str) -> DataFrame:
         rows = unmatched.where(F.col(copies) > 0).select(*[_q(c) for c in [*keys, *values]], F.col(copies))
-        ranked = ranked_copies(rows, keys, values, copies)
+        # Positions are fixed once, then read by the in-place and chunked expansions.
+        ranked = ranked_copies(rows, keys, values, copies).checkpoint()
         expanded = expand_copies(ranked, copies, "start", "pair_no")
         return expanded.select(
             *[_q(k).alias(f"_{prefix}_{k}") for k in keys],

@@ -34,7 +34,7 @@ CONTINUOUS_GRID_COLUMNS = list(CENSUS_SPEC.continuous)
 
 
 def census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "census_lines").select("line_id", "file", "line")
+    return read_table(spark, data_dir, "census_lines", spread_rows=True).select("line_id", "file", "line")
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
