@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from tablewise.operators.evaluate import accuracy_error
 from tablewise.plans.census_data import census_shared_vocabulary, prepare_census
 from tablewise.session import materialize, new_output_dir
+from tablewise.sources.files import export_csv, read_headerless_csv
 from tablewise.sources.census import CENSUS_COLUMNS, LABEL, TEST_FILE, TEXT_COLUMNS, TRAIN_FILE
 
 FEATURES = CENSUS_COLUMNS[:-1]
 MISSING = -1.0
 SEED = 42
-CSV_SCHEMA = ", ".join([f"`{LABEL}` double"] + [f"`{c}` double" for c in FEATURES])
+CSV_TYPES = {c: "double" for c in [LABEL, *FEATURES]}
 
 
 def encode_with_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -60,11 +61,11 @@ def run_census_boosted_job(spark: SparkSession, input_dir: str, output_dir: str,
 
     train = encoded.where(F.col("file") == TRAIN_FILE)
     test = encoded.where(F.col("file") == TEST_FILE)
-    train.select(*[F.col(f"`{c}`") for c in [LABEL, *FEATURES]]).write.csv(f"{output_dir}/train_csv", header=False)
-    test.select(*[F.col(f"`{c}`") for c in FEATURES]).write.csv(f"{output_dir}/score_csv", header=False)
+    export_csv(train.select(*[F.col(f"`{c}`") for c in [LABEL, *FEATURES]]), f"{output_dir}/train_csv")
+    export_csv(test.select(*[F.col(f"`{c}`") for c in FEATURES]), f"{output_dir}/score_csv")
 
     # Train from the exported file, as a separate trainer would.
-    exported = spark.read.schema(CSV_SCHEMA).csv(f"{output_dir}/train_csv", header=False)
+    exported = read_headerless_csv(spark, f"{output_dir}/train_csv", [LABEL, *FEATURES], CSV_TYPES)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     training = assembler.transform(_features_filled(exported)).where(F.col(LABEL).isin(0.0, 1.0))
     model = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=10, seed=seed).fit(training)

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.operators.diff import expand_copies
 from tablewise.session import materialize, new_output_dir, read_table
+from tablewise.sources.files import create_table
 
 INT_MAX = 2_147_483_647
 VALUES_SCHEMA = "id BIGINT, value INT"
@@ -67,15 +69,11 @@ def expectations(checks: DataFrame, updated: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("actual_rows"),
         F.coalesce(F.sum(mismatch), F.lit(0)).cast("bigint").alias("mismatched_rows"),
     )
-    return summary.select(
-        "check_name",
-        "id",
-        "expected",
-        "actual_rows",
-        "mismatched_rows",
-        ((F.col("actual_rows") > 0) & (F.col("mismatched_rows") == 0)).alias("passed"),
-        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    passed = ((F.col("actual_rows") > 0) & (F.col("mismatched_rows") == 0)).alias("passed")
+    # Repeated assertions are expanded back to one row each, in bounded chunks.
+    with_start = summary.select("*", passed, F.lit(1).cast("bigint").alias("_start"))
+    expanded = expand_copies(with_start.withColumn("_copies", F.col("_copies").cast("bigint")), "_copies", "_start", "_copy")
+    return expanded.select("check_name", "id", "expected", "actual_rows", "mismatched_rows", "passed")
 
 
 def check_report(assertions: DataFrame) -> DataFrame:
@@ -119,10 +117,7 @@ def run_add_one_job(
     ``location`` and loaded from ``values`` when absent), write the new
     snapshot, report duplicate ids, evaluate ``checks`` and write the report.
     Returns the new snapshot's rows."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, value INT, snapshot INT) "
-        f"USING parquet PARTITIONED BY (snapshot) LOCATION '{location}'"
-    )
+    create_table(spark, table, "id BIGINT, value INT, snapshot INT", location, partitioned_by=["snapshot"])
     snapshots = _partitions(spark, table)
     if not snapshots:
         values.select("id", "value", F.lit(0).alias("snapshot")).write.insertInto(table)
