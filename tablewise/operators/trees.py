@@ -223,3 +223,15 @@ def importance_rows(importances, slots: list[VectorSlot]) -> list[tuple]:
 
 
 IMPORTANCE_SCHEMA = "feature string, slot int, importance double, rank int"
+
+
+def vector_long_form(df: DataFrame, key: str, vector_col: str = "features") -> DataFrame:
+    """Unpack an assembled vector into ``(key, slot, feature, value)`` rows,
+    naming each slot from the vector's metadata (model-sized, so the slot
+    table is a broadcast join)."""
+    from pyspark.ml.functions import vector_to_array
+
+    slots = vector_slots(df, vector_col)
+    names = df.sparkSession.createDataFrame([(s.index, s.name) for s in slots], "slot int, feature string")
+    exploded = df.select(key, F.posexplode(vector_to_array(vector_col)).alias("slot", "value"))
+    return exploded.join(F.broadcast(names), "slot").select(key, "slot", "feature", "value")
