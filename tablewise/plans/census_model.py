@@ -241,18 +241,26 @@ def partial_dependence(
     """
     slots = {s.name: s for s in fitted.slots}
     high = fitted.labels.index(LABEL_HIGH)
+    # Categories are coded once per test row; the forced values are then
+    # written straight into the code or value column that feeds the vector.
+    inputs = fitted.assembler.getInputCols()
+    indexed = fitted.feature_model.transform(test.select("line_id", *[F.col(f"`{c}`") for c in fitted.spec.features]))
     per_feature_scores = []
     grids = []
     for f in features:
         reps, cell_of = _cells(forest_nodes, f, slots[f])
-        is_cat = slots[f].categories is not None
-        forced_type = "string" if is_cat else "double"
+        categories = slots[f].categories
+        is_cat = categories is not None
+        target = f + CODE_SUFFIX if is_cat else f
         options = F.array(
-            *[F.struct(F.lit(c).alias("cell"), F.lit(v).cast(forced_type).alias("v")) for c, v in reps]
+            *[
+                F.struct(F.lit(c).alias("cell"), F.lit(float(categories.index(v) if is_cat else v)).alias("v"))
+                for c, v in reps
+            ]
         )
-        exploded = test.select(
-            "line_id", *[F.col(f"`{c}`") for c in fitted.spec.features if c != f], F.explode(options).alias("o")
-        ).select("*", F.col("o.v").alias(f), F.col("o.cell").alias("cell"), F.lit(f).alias("pd_feature"))
+        exploded = indexed.select(
+            "line_id", *[F.col(f"`{c}`") for c in inputs if c != target], F.explode(options).alias("o")
+        ).select("*", F.col("o.v").alias(target), F.col("o.cell").alias("cell"), F.lit(f).alias("pd_feature"))
         per_feature_scores.append(exploded.drop("o"))
         # Values as text; continuous values are whole numbers (ages).
         value_text = F.col("raw") if is_cat else F.col("raw").cast("bigint").cast("string")
@@ -267,8 +275,8 @@ def partial_dependence(
         )
     combined = per_feature_scores[0]
     for other in per_feature_scores[1:]:
-        combined = combined.unionByName(other, allowMissingColumns=True)
-    scored = fitted.score(combined).select(
+        combined = combined.unionByName(other)
+    scored = fitted.classifier.transform(fitted.assembler.transform(combined)).select(
         "line_id",
         F.col("pd_feature").alias("feature"),
         "cell",
