@@ -66,21 +66,32 @@ def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation(attached: DataFrame, orphans: DataFrame, orphan_weight: str | None = None) -> DataFrame:
     """Coverage and accuracy of the scorer in one row. ``orphans`` holds the
-    scored lines without a truth row (pre-counted in ``orphan_weight`` if given)."""
+    scored lines without a truth row (pre-counted in ``orphan_weight`` if given).
+
+    Truth rows and orphan lines are stacked and reduced by one aggregation.
+    """
+    weight = F.col(orphan_weight).cast("bigint") if orphan_weight else F.lit(1).cast("bigint")
+    stacked = attached.select(
+        "status",
+        (F.col("predicted_code") == F.col("label_code")).alias("hit"),
+        F.lit(0).cast("bigint").alias("orphan"),
+    ).unionByName(
+        orphans.select(
+            F.lit(None).cast("string").alias("status"), F.lit(None).cast("boolean").alias("hit"), weight.alias("orphan")
+        )
+    )
     status = F.col("status")
     scored = status == "scored"
-    summary = attached.agg(
-        F.count(F.lit(1)).alias("test_rows"),
+    summary = stacked.agg(
+        F.count_if(status.isNotNull()).alias("test_rows"),
         F.count_if(scored).alias("scored_rows"),
         F.count_if(status == "unscored").alias("unscored_rows"),
         F.count_if(status.isin("invalid", "conflict")).alias("invalid_rows"),
-        F.count_if(scored & (F.col("predicted_code") == F.col("label_code"))).alias("correct"),
+        F.coalesce(F.sum("orphan"), F.lit(0)).alias("orphan_lines"),
+        F.count_if(scored & F.col("hit")).alias("correct"),
     )
-    counted = F.sum(F.col(orphan_weight)) if orphan_weight else F.count(F.lit(1))
-    orphan_count = orphans.agg(F.coalesce(counted, F.lit(0)).alias("orphan_lines"))
     accuracy = F.try_divide(F.col("correct").cast("double"), F.col("scored_rows").cast("double"))
-    one = F.lit(1).alias("_one")
-    return summary.select("*", one).join(orphan_count.select("*", one), "_one").select(
+    return summary.select(
         F.col("test_rows").cast("bigint"),
         F.col("scored_rows").cast("bigint"),
         F.col("unscored_rows").cast("bigint"),
