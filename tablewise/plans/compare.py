@@ -95,16 +95,15 @@ def recon_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys(df: DataFrame, key: str, side: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with their counts.
 
-    One aggregation: counts combine map-side, so only one partial count per
-    key and task is shuffled; the total comes from the same grouped table.
+    One pass over the rows: counts combine map-side (one partial count per
+    key and task crosses the network) and the per-key table is checkpointed;
+    the total is then summed from that small table, not from the rows, and
+    applied as a constant threshold.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("_n")).select(F.lit(side).alias("side"), "_n")
-    return (
-        counts.withColumn("side", F.lit(side))
-        .join(F.broadcast(total), "side")
-        .where(F.col("approx_rows") >= F.col("_n") * F.lit(min_share))
-        .select("side", key, F.col("approx_rows").cast("bigint").alias("approx_rows"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint()
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
+    return counts.where(F.col("approx_rows") >= F.lit(total * min_share)).select(
+        F.lit(side).alias("side"), key, F.col("approx_rows").cast("bigint").alias("approx_rows")
     )
 
 
