@@ -76,20 +76,21 @@ class BatchLog:
             return spark.createDataFrame([], f"{BATCH} bigint, {ATTEMPT} string")
         return commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
-    def read(self, spark: SparkSession, schema: str, batches: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, batch_ids: list[int] | None = None) -> DataFrame:
         """Rows of every committed batch (each batch once), with ``_batch``.
 
-        ``schema`` is the DDL of the rows as written; ``batches`` optionally
-        restricts the result to the listed ``_batch`` values.
+        ``schema`` is the DDL of the rows as written; ``batch_ids`` optionally
+        restricts the result to those batches (their folders alone are read).
         """
         commits = self.committed(spark)
-        if batches is not None:
-            commits = commits.join(batches.select(BATCH), BATCH, "left_semi")
         full = f"{schema}, {ATTEMPT} string, {BATCH} bigint"
         try:
             data = spark.read.schema(full).parquet(self.data)
         except AnalysisException:
             data = spark.createDataFrame([], full)
+        if batch_ids is not None:
+            data = data.where(F.col(BATCH).isin(*batch_ids))
+            commits = commits.where(F.col(BATCH).isin(*batch_ids))
         return data.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:

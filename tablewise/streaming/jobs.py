@@ -156,8 +156,7 @@ def run_leaderboard_stream(
         current = batch.select(*_RANK_INPUT)
         previous_id = log.latest_before(batch.sparkSession, batch_id)
         if previous_id is not None:
-            chosen = batch.sparkSession.createDataFrame([(previous_id,)], "_batch bigint")
-            previous = log.read(batch.sparkSession, LEADERBOARD_DDL, chosen).select(*_RANK_INPUT)
+            previous = log.read(batch.sparkSession, LEADERBOARD_DDL, [previous_id]).select(*_RANK_INPUT)
             current = current.unionByName(previous)
         return search.leaderboard(current, k)
 
@@ -165,8 +164,7 @@ def run_leaderboard_stream(
     latest = log.latest_before(spark, 2**62)
     if latest is None:
         return spark.createDataFrame([], LEADERBOARD_DDL)
-    chosen = spark.createDataFrame([(latest,)], "_batch bigint")
-    return log.read(spark, LEADERBOARD_DDL, chosen).drop("_batch")
+    return log.read(spark, LEADERBOARD_DDL, [latest]).drop("_batch")
 
 
 def leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
