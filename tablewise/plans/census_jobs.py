@@ -93,7 +93,7 @@ def run_census_forest_job(spark: SparkSession, input_dir: str, output_dir: str,
     _write(accuracy_error(scored), f"{output_dir}/evaluation")
     _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion")
     _write(cm.importance_table(spark, fitted), f"{output_dir}/importances")
-    _write(cm.forest_rules(spark, forest_nodes), f"{output_dir}/rules")
+    _write(cm.forest_rules_with_accuracy(spark, fitted, forest_nodes, data.test), f"{output_dir}/rules")
     _write(misclassified(scored), f"{output_dir}/misclassified")
     pd_table = cm.partial_dependence(spark, fitted, forest_nodes, data.train, scored)
     _write(pd_table, f"{output_dir}/mean_score_by_value")
@@ -201,8 +201,11 @@ def _fitted_tree(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Pr
 
 
 def census_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 11 census features ranked by the tree's impurity-decrease importance."""
-    _, _, fitted = _fitted_tree(spark, data_dir, "census-feature-importance")
+    """The 11 census features ranked by the tree's impurity-decrease importance
+    (the same listing for the census forest is written beside it)."""
+    out, data, fitted = _fitted_tree(spark, data_dir, "census-feature-importance")
+    forest = cm.fit_census_forest(data.train)
+    _write(cm.importance_table(spark, forest), f"{out}/forest_importances")
     return cm.importance_table(spark, fitted)
 
 
@@ -218,6 +221,10 @@ def census_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     out, data, fitted = _fitted_tree(spark, data_dir, "census-tree-rules")
     nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
     scored = _score_test(spark, fitted, data.test, f"{out}/scored", leaf=True)
+    # The rules of every tree of the census forest, in the same form.
+    forest = cm.fit_census_forest(data.train)
+    forest_nodes = cm.node_table(spark, forest, f"{out}/forest_model")
+    _write(cm.forest_rules_with_accuracy(spark, forest, forest_nodes, data.test), f"{out}/forest_rules")
     return cm.rules_with_accuracy(spark, nodes, scored)
 
 

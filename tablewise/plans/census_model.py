@@ -171,12 +171,49 @@ def rules_with_accuracy(spark: SparkSession, node_rows: list[dict], scored: Data
 
 
 def forest_rules(spark: SparkSession, forest_nodes: list[list[dict]]) -> DataFrame:
-    """Rules of every tree of a forest: ``tree_id, leaf_id, rule, predicted_label``."""
+    """Rules of every tree of a forest:
+    ``tree_id, leaf_index, leaf_id, rule, predicted_label``."""
     rows = []
     for tree_id, nodes in enumerate(forest_nodes):
         for r in trees.leaf_rules(nodes):
-            rows.append((tree_id, r["leaf_id"], r["rule"], r["predicted_label"]))
-    return spark.createDataFrame(rows, "tree_id int, leaf_id int, rule string, predicted_label string")
+            rows.append((tree_id, r["leaf_index"], r["leaf_id"], r["rule"], r["predicted_label"]))
+    return spark.createDataFrame(
+        rows, "tree_id int, leaf_index int, leaf_id int, rule string, predicted_label string"
+    )
+
+
+def forest_rules_with_accuracy(
+    spark: SparkSession, fitted: FittedClassifier, forest_nodes: list[list[dict]], test: DataFrame
+) -> DataFrame:
+    """Every rule of every tree with the test rows reaching its leaf and the
+    share of them whose label is the leaf's prediction.
+
+    Test rows are routed once through the forest (one leaf per tree), counted
+    per (tree, leaf, label) with partial aggregation, and only those counts
+    are joined to the rule table.
+    """
+    model = fitted.classifier.copy()
+    model.setLeafCol("leaves")
+    routed = PipelineModel(stages=[fitted.feature_model, fitted.assembler, model]).transform(test)
+    per_leaf = (
+        routed.select(LABEL, F.posexplode(vector_to_array("leaves")).alias("tree_id", "leaf_index"))
+        .groupBy("tree_id", F.col("leaf_index").cast("int").alias("leaf_index"), LABEL)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rules = forest_rules(spark, forest_nodes)
+    joined = rules.join(per_leaf, ["tree_id", "leaf_index"], "left")
+    hits = F.when(F.col(LABEL) == F.col("predicted_label"), F.col("n")).otherwise(0)
+    stats = joined.groupBy("tree_id", "leaf_id", "rule", "predicted_label").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("test_rows"), F.sum(hits).alias("_hits")
+    )
+    return stats.select(
+        "tree_id",
+        "leaf_id",
+        "rule",
+        "predicted_label",
+        "test_rows",
+        F.try_divide(F.col("_hits").cast("double"), F.col("test_rows").cast("double")).alias("test_accuracy"),
+    )
 
 
 # ------------------------------------------------------- partial dependence
@@ -282,16 +319,18 @@ def partial_dependence(
         "cell",
         vector_to_array("probability")[high].alias("score"),
     )
+    grid = grids[0]
+    for g in grids[1:]:
+        grid = grid.unionByName(g)
     if rows_dir is not None:
-        scored.write.mode("errorifexists").parquet(rows_dir)
-        scored = spark.read.parquet(rows_dir)
+        # Per-row scores by cell, plus the value-to-cell table to read them by value.
+        scored.write.mode("errorifexists").parquet(f"{rows_dir}/scores")
+        grid.write.mode("errorifexists").parquet(f"{rows_dir}/value_cells")
+        scored = spark.read.parquet(f"{rows_dir}/scores")
     # Every cell is scored on every test row, so its row count is n_rows.
     means = scored.groupBy("feature", "cell").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score")
     )
-    grid = grids[0]
-    for g in grids[1:]:
-        grid = grid.unionByName(g)
     return grid.join(means, ["feature", "cell"], "left").select(
         "feature",
         "value",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewise.plans import census_jobs
 from tablewise.plans import census_model as cm
+from tablewise.plans.census_data import prepare_census
 from tablewise.plans.census_data import usable_test_rows, usable_training_rows
 from tablewise.session import new_output_dir
 
@@ -120,3 +121,16 @@ def test_class_scores_laws(spark, data_dir):
         | ((F.col("score_high") > F.col("score_low")) != (F.col("predicted_label") == ">50K"))
     )
     assert bad.count() == 0
+
+
+def test_forest_rules_cover_every_test_row_in_every_tree(spark, data_dir):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    data = prepare_census(spark, data_dir, new_output_dir(spark, "test-forest"))
+    small = RandomForestClassifier(labelCol=cm.LABEL_CODE, numTrees=3, maxDepth=4, maxBins=42, seed=7)
+    fitted = cm.fit_classifier(data.train, small)
+    nodes = cm.node_table(spark, fitted, new_output_dir(spark, "test-forest-model"))
+    rules = cm.forest_rules_with_accuracy(spark, fitted, nodes, data.test)
+    per_tree = {r.tree_id: r.n for r in rules.groupBy("tree_id").agg(F.sum("test_rows").alias("n")).collect()}
+    assert per_tree == {0: data.test.count(), 1: data.test.count(), 2: data.test.count()}
+    assert rules.where(F.col("rule").isNull() | (F.col("test_accuracy") > 1)).count() == 0
