@@ -140,7 +140,7 @@ RULE_SCHEMA = "leaf_index int, leaf_id int, rule string, predicted_label string"
 def _condition(node: dict, go_left: bool) -> str:
     if node["split_type"] == "continuous":
         op = "<=" if go_left else ">"
-        return f"{node['feature']} {op} {node['threshold']:g}"
+        return f"{node['feature']} {op} {node['threshold']:.15g}"
     values = node["left_values"] if go_left else node["right_values"]
     return f"{node['feature']} in ({', '.join(values)})"
 
