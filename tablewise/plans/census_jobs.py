@@ -16,6 +16,7 @@ shared folder.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,18 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def _concurrently(*steps) -> None:
+    """Run independent report steps as concurrent Spark jobs.
+
+    Each report is a small job over the written scored rows; submitting them
+    together lets their tasks share the cores instead of queueing behind one
+    another. Any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def _classes(fitted: cm.FittedClassifier) -> list[str]:
     return sorted(set(KNOWN_LABELS) | set(fitted.labels))
 
@@ -70,16 +83,22 @@ def run_census_tree_job(spark: SparkSession, input_dir: str, output_dir: str, se
     fitted = cm.fit_census_tree(data.train, seed)
     scored = _score_test(spark, fitted, data.test, f"{output_dir}/scored", leaf=True)
     nodes = cm.node_table(spark, fitted, f"{output_dir}/model")[0]
-    _write(accuracy_error(scored), f"{output_dir}/evaluation")
-    _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion")
-    _write(cm.importance_table(spark, fitted), f"{output_dir}/importances")
-    _write(spark.createDataFrame(nodes, trees.NODE_SCHEMA), f"{output_dir}/nodes")
-    _write(cm.rules_with_accuracy(spark, nodes, scored), f"{output_dir}/rules")
-    _write(misclassified(scored).drop("leaf"), f"{output_dir}/misclassified")
-    pd_table = cm.partial_dependence(
-        spark, fitted, [nodes], data.train, scored, rows_dir=f"{output_dir}/partial_dependence_rows"
+
+    def partial_dependence() -> None:
+        pd_table = cm.partial_dependence(
+            spark, fitted, [nodes], data.train, scored, rows_dir=f"{output_dir}/partial_dependence_rows"
+        )
+        _write(pd_table, f"{output_dir}/partial_dependence")
+
+    _concurrently(
+        partial_dependence,
+        lambda: _write(accuracy_error(scored), f"{output_dir}/evaluation"),
+        lambda: _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion"),
+        lambda: _write(cm.importance_table(spark, fitted), f"{output_dir}/importances"),
+        lambda: _write(spark.createDataFrame(nodes, trees.NODE_SCHEMA), f"{output_dir}/nodes"),
+        lambda: _write(cm.rules_with_accuracy(spark, nodes, scored), f"{output_dir}/rules"),
+        lambda: _write(misclassified(scored).drop("leaf"), f"{output_dir}/misclassified"),
     )
-    _write(pd_table, f"{output_dir}/partial_dependence")
     return scored.select(*PREDICTION_COLUMNS)
 
 
@@ -90,13 +109,16 @@ def run_census_forest_job(spark: SparkSession, input_dir: str, output_dir: str,
     fitted = cm.fit_census_forest(data.train, seed)
     scored = _score_test(spark, fitted, data.test, f"{output_dir}/scored", leaf=False)
     forest_nodes = cm.node_table(spark, fitted, f"{output_dir}/model")
-    _write(accuracy_error(scored), f"{output_dir}/evaluation")
-    _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion")
-    _write(cm.importance_table(spark, fitted), f"{output_dir}/importances")
-    _write(cm.forest_rules_with_accuracy(spark, fitted, forest_nodes, data.test), f"{output_dir}/rules")
-    _write(misclassified(scored), f"{output_dir}/misclassified")
-    pd_table = cm.partial_dependence(spark, fitted, forest_nodes, data.train, scored)
-    _write(pd_table, f"{output_dir}/mean_score_by_value")
+    _concurrently(
+        lambda: _write(
+            cm.partial_dependence(spark, fitted, forest_nodes, data.train, scored), f"{output_dir}/mean_score_by_value"
+        ),
+        lambda: _write(cm.forest_rules_with_accuracy(spark, fitted, forest_nodes, data.test), f"{output_dir}/rules"),
+        lambda: _write(accuracy_error(scored), f"{output_dir}/evaluation"),
+        lambda: _write(confusion_matrix(scored, _classes(fitted)), f"{output_dir}/confusion"),
+        lambda: _write(cm.importance_table(spark, fitted), f"{output_dir}/importances"),
+        lambda: _write(misclassified(scored), f"{output_dir}/misclassified"),
+    )
     return scored.select(*PREDICTION_COLUMNS)
 
 
