@@ -113,3 +113,23 @@ def test_schema_check(spark, sides):
     other = left.withColumn("value1", F.col("value1").cast("double"))
     with pytest.raises(ValueError):
         diff.require_same_schema(left, other)
+
+
+def test_text_lines_compare_exactly(spark):
+    # Made-up export lines: a carriage return, blank-only and empty lines, case.
+    left = spark.createDataFrame([("a|1",), ("a|1\r",), ("",), ("  ",), ("A|1",)], "values string")
+    right = spark.createDataFrame([("a|1",), ("",), ("",), ("a|1 ",)], "values string")
+    got = {r["values"]: (r.left_count, r.right_count) for r in diff.table_diff(left, right).collect()}
+    assert got == {"a|1\r": (1, 0), "": (1, 2), "  ": (1, 0), "A|1": (1, 0), "a|1 ": (0, 1)}
+
+
+def test_hot_account_does_not_change_totals(spark):
+    from tablewise.plans.compare import RECON_COLUMNS
+
+    hot = [("HOT", f"d{i % 30}", f"{i}.00", "m") for i in range(3000)]
+    rows = hot + [("COLD", "d1", "1.00", "m")]
+    left = spark.createDataFrame(rows, SCHEMA).select(*RECON_COLUMNS)
+    right = spark.createDataFrame(rows[1:], SCHEMA).select(*RECON_COLUMNS)
+    summary = {tuple(r[:2]): r for r in diff.per_key_summary(diff.multiset_counts(left, right), ["key1", "key2"]).collect()}
+    assert list(summary) == [("HOT", "d0")]
+    assert summary[("HOT", "d0")].left_unmatched == 1 and summary[("HOT", "d0")].right_unmatched == 0
