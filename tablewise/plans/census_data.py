@@ -298,6 +298,20 @@ def census_grid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(order).cast("int"))
 
 
+def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test values of each categorical feature never seen in training, with
+    their usable test rows: the categories the models code as unseen."""
+    clean = clean_rows(spark, data_dir).where(usable_flag())
+    cats = list(CENSUS_SPEC.categorical)
+    train = unpivot_values(clean.where(F.col("file") == TRAIN_FILE), cats).distinct()
+    test = (
+        unpivot_values(clean.where(F.col("file") == TEST_FILE), cats)
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("test_rows"))
+    )
+    return test.join(train, ["column", "value"], "left_anti")
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _WS = r"[ \t\n\x0B\f\r]"
@@ -430,3 +444,12 @@ CENSUS_COLUMN_PROFILE_SQL = (
     + ", ".join(f"'{c}'" for c in NUMERIC_COLUMNS)
     + ")) AS unknown, count(DISTINCT value) AS distinct_values FROM long GROUP BY ALL"
 )
+
+CENSUS_UNSEEN_CATEGORIES_SQL = (
+    f"WITH u AS (SELECT * FROM ({CENSUS_CLEAN_SQL}) WHERE {_USABLE}), "
+    "long AS ("
+    + " UNION ALL ".join(f"SELECT file, '{c}' AS \"column\", \"{c}\" AS value FROM u" for c in CENSUS_SPEC.categorical)
+    + "), tr AS (SELECT DISTINCT \"column\", value FROM long WHERE file = 'census.data') "
+    "SELECT \"column\", value, count(*) AS test_rows FROM long WHERE file = 'census.test' "
+    "AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.\"column\" = long.\"column\" AND tr.value = long.value) GROUP BY ALL"
+)

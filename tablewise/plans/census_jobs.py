@@ -267,6 +267,25 @@ def census_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.partial_dependence(spark, fitted, [nodes], data.train, data.test, rows_dir=f"{out}/per_row_scores")
 
 
+def census_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf of every census forest tree as a readable rule, with the
+    usable test rows reaching it and the share of them it predicts correctly."""
+    out = new_output_dir(spark, "census-forest-rules")
+    data = prepare_census(spark, data_dir, out)
+    forest = cm.fit_census_forest(data.train)
+    nodes = cm.node_table(spark, forest, f"{out}/model")
+    return cm.forest_rules_with_accuracy(spark, forest, nodes, data.test)
+
+
+def census_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable test rows the census tree gets wrong, with their 11 features."""
+    _, data, fitted = _fitted_tree(spark, data_dir, "census-misclassified")
+    scored = fitted.score(data.test).select(
+        "line_id", *_feature_columns(), F.col(LABEL).alias("label"), "predicted_label"
+    )
+    return misclassified(scored)
+
+
 def census_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable test row's class probabilities and raw class weights."""
     _, data, fitted = _fitted_tree(spark, data_dir, "census-class-scores")
