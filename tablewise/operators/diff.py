@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.session import shared_root
+
 LEFT_COUNT = "left_count"
 RIGHT_COUNT = "right_count"
 # Copies generated per task when a row's unmatched copies are expanded.
@@ -111,6 +113,7 @@ def ranked_copies(rows: DataFrame, keys: list[str], order: list[str], copies: st
     than one range partition, however many rows one key has.
     """
     spark = rows.sparkSession
+    shared_root(spark)  # checkpoints go to the session's shared folder
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, *order]
     sliced = (
@@ -182,6 +185,7 @@ def side_by_side(
     a missing side) and ``status`` ('changed', 'left_only', 'right_only').
     """
     counts = counts if counts is not None else multiset_counts(left, right, [*keys, *values])
+    shared_root(left.sparkSession)
     # Written once (lineage cut) and shared by both sides' numbering.
     unmatched = (
         counts.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import diff
-from tablewise.session import materialize, new_output_dir, read_table
+from tablewise.session import materialize, new_output_dir, read_table, shared_root
 
 RECON_COLUMNS = ["key1", "key2", "value1", "value2"]
 RECON_KEYS = ["key1", "key2"]
@@ -100,6 +100,7 @@ def hot_keys(df: DataFrame, key: str, side: str, min_share: float) -> DataFrame:
     the total is then summed from that small table, not from the rows, and
     applied as a constant threshold.
     """
+    shared_root(df.sparkSession)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint()
     total = counts.agg(F.sum("approx_rows")).first()[0] or 0
     return counts.where(F.col("approx_rows") >= F.lit(total * min_share)).select(
