@@ -165,8 +165,6 @@ def run_census_surrogate_job(spark: SparkSession, input_dir: str, output_dir: st
     data = prepare_census(spark, input_dir, output_dir)
     forest = cm.fit_census_forest(data.train, seed)
     forest_test = _score_test(spark, forest, data.test, f"{output_dir}/forest_scored", leaf=False)
-    _write(accuracy_error(forest_test), f"{output_dir}/forest_evaluation")
-    _write(confusion_matrix(forest_test, _classes(forest)), f"{output_dir}/forest_confusion")
 
     relabeled = materialize(
         forest.score(data.train)
@@ -188,13 +186,17 @@ def run_census_surrogate_job(spark: SparkSession, input_dir: str, output_dir: st
     vs_forest = surrogate_test.select("line_id", F.col("predicted_label").alias("surrogate_label")).join(
         forest_test.select("line_id", F.col("predicted_label").alias("forest_label")), "line_id"
     )
-    _write(
-        confusion_matrix(vs_forest, _classes(forest), "forest_label", "surrogate_label"),
-        f"{output_dir}/surrogate_confusion",
-    )
-    _write(cm.importance_table(spark, surrogate), f"{output_dir}/surrogate_importances")
     nodes = cm.node_table(spark, surrogate, f"{output_dir}/surrogate_model")[0]
-    _write(cm.rules_with_accuracy(spark, nodes, surrogate_test), f"{output_dir}/surrogate_rules")
+    _concurrently(
+        lambda: _write(accuracy_error(forest_test), f"{output_dir}/forest_evaluation"),
+        lambda: _write(confusion_matrix(forest_test, _classes(forest)), f"{output_dir}/forest_confusion"),
+        lambda: _write(
+            confusion_matrix(vs_forest, _classes(forest), "forest_label", "surrogate_label"),
+            f"{output_dir}/surrogate_confusion",
+        ),
+        lambda: _write(cm.importance_table(spark, surrogate), f"{output_dir}/surrogate_importances"),
+        lambda: _write(cm.rules_with_accuracy(spark, nodes, surrogate_test), f"{output_dir}/surrogate_rules"),
+    )
     return materialize(surrogate_fidelity(aligned), f"{output_dir}/fidelity")
 
 
