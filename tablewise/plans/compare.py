@@ -108,6 +108,37 @@ def hot_keys(df: DataFrame, key: str, side: str, min_share: float) -> DataFrame:
     )
 
 
+# Collation under which two memos are near copies: equal up to case,
+# trailing blanks and Unicode normal form (composed or decomposed accents).
+NEAR_COPY_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def near_copies(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Unmatched posting rows of each side paired with an unmatched row of
+    the other side that has the same account, date and amount and a memo
+    equal up to case, trailing blanks and Unicode form.
+
+    The memo's collated form joins the pairing key of the side-by-side
+    operator, so candidates are paired one for one in memo order within
+    each group (no group emits all its pairs) and whole rows present on both
+    sides are matched first.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.select(*RECON_COLUMNS, F.collate("value2", NEAR_COPY_COLLATION).alias("memo_key"))
+
+    pairs = diff.side_by_side(keyed(left), keyed(right), ["key1", "key2", "value1", "memo_key"], ["value2"])
+    return pairs.where(F.col("status") == "changed").select(
+        "key1", "key2", "value1", "left_value2", "right_value2"
+    )
+
+
+def recon_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting rows changed only in the memo's case, trailing blanks or
+    Unicode form, paired across the snapshots."""
+    left, right = _recon(spark, data_dir)
+    return near_copies(left, right)
+
+
 # Reported share: halfway between the must-report (1%) and must-not (0.5%) bounds.
 HOT_KEY_SHARE = 0.0075
 

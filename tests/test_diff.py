@@ -133,3 +133,32 @@ def test_hot_account_does_not_change_totals(spark):
     summary = {tuple(r[:2]): r for r in diff.per_key_summary(diff.multiset_counts(left, right), ["key1", "key2"]).collect()}
     assert list(summary) == [("HOT", "d0")]
     assert summary[("HOT", "d0")].left_unmatched == 1 and summary[("HOT", "d0")].right_unmatched == 0
+
+
+def test_near_copies_pair_memos_equal_up_to_case_blanks_and_form(spark):
+    from tablewise.plans.compare import near_copies
+
+    # Made-up memos: one composed/decomposed accent pair, one case change, one
+    # trailing blank, one real change and one unchanged row.
+    left = spark.createDataFrame(
+        [
+            ("A", "d1", "1.00", COMPOSED),
+            ("A", "d1", "2.00", "wire"),
+            ("A", "d1", "3.00", "fee"),
+            ("A", "d1", "4.00", "rent"),
+            ("A", "d1", "5.00", "same"),
+        ],
+        SCHEMA,
+    )
+    right = spark.createDataFrame(
+        [
+            ("A", "d1", "1.00", DECOMPOSED),
+            ("A", "d1", "2.00", "WIRE"),
+            ("A", "d1", "3.00", "fee "),
+            ("A", "d1", "4.00", "rant"),
+            ("A", "d1", "5.00", "same"),
+        ],
+        SCHEMA,
+    )
+    got = {(r.value1, r.left_value2, r.right_value2) for r in near_copies(left, right).collect()}
+    assert got == {("1.00", COMPOSED, DECOMPOSED), ("2.00", "wire", "WIRE"), ("3.00", "fee", "fee ")}
