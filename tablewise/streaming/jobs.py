@@ -94,9 +94,15 @@ def run_stream_diff(
     output_dir: str,
     file_pattern: str | None = None,
     max_files: int | None = None,
+    result_view: str | None = None,
 ) -> DataFrame:
     """Compare rows arriving in ``source_dir`` (right side) with the
-    ``reference`` table (left side) as multisets of ``columns``."""
+    ``reference`` table (left side) as multisets of ``columns``.
+
+    The result is a view over the committed batch partials, so it reflects
+    every batch as soon as it commits; ``result_view`` also registers it
+    under that name for SQL.
+    """
     log = BatchLog(f"{output_dir}/right_counts")
     stream = table_stream(spark, source_dir, _schema(spark, row_ddl), file_pattern, max_files).select(*columns)
 
@@ -106,7 +112,10 @@ def run_stream_diff(
     run_available(stream.writeStream.foreachBatch(log.sink(partial)), f"{output_dir}/checkpoint")
     partials = log.read(spark, f"{row_ddl}, _n bigint")
     counts = diff.multiset_counts(reference.select(*columns), partials, columns, right_weight="_n")
-    return counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
+    result = counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
+    if result_view:
+        result.createOrReplaceTempView(result_view)
+    return result
 
 
 def text_diff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +123,7 @@ def text_diff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     left = read_table(spark, data_dir, "text_left").select("values")
     return run_stream_diff(
         spark, left, data_dir, ["values"], "values string", new_output_dir(spark, "text-diff-stream"),
-        file_pattern="text_right.parquet",
+        file_pattern="text_right.parquet", result_view="text_diff_current",
     )
 
 
@@ -124,7 +133,7 @@ def recon_diff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ddl = "key1 string, key2 string, value1 string, value2 string"
     return run_stream_diff(
         spark, left, data_dir, compare.RECON_COLUMNS, ddl, new_output_dir(spark, "recon-diff-stream"),
-        file_pattern="recon_right.parquet",
+        file_pattern="recon_right.parquet", result_view="recon_diff_current",
     )
 
 
