@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.evaluate import accuracy_error
-from tablewise.plans.census_data import census_shared_vocabulary, prepare_census
+from tablewise.plans.census_data import prepare_census, shared_vocabulary
 from tablewise.session import materialize, new_output_dir
 from tablewise.sources.files import export_csv, read_headerless_csv
 from tablewise.sources.census import CENSUS_COLUMNS, LABEL, TEST_FILE, TEXT_COLUMNS, TRAIN_FILE
@@ -55,8 +55,8 @@ def _features_filled(df: DataFrame) -> DataFrame:
 
 def run_census_boosted_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED) -> DataFrame:
     """Shared vocabulary, CSV export, boosted-tree training, test scoring."""
-    vocabulary = materialize(census_shared_vocabulary(spark, input_dir), f"{output_dir}/vocabulary")
     rows = prepare_census(spark, input_dir, output_dir).labelled
+    vocabulary = materialize(shared_vocabulary(rows), f"{output_dir}/vocabulary")
     encoded = materialize(encode_with_vocabulary(rows, vocabulary), f"{output_dir}/encoded")
 
     train = encoded.where(F.col("file") == TRAIN_FILE)

@@ -268,11 +268,16 @@ def census_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_vocabulary(labelled: DataFrame) -> DataFrame:
+    """Dense codes by value of the label and each text column over the given
+    (labelled) rows of both files."""
+    return sorted_codes(labelled, [LABEL, *TEXT_COLUMNS]).select("column", "value", "code")
+
+
 def census_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dense code per value of the label and each text column, shared by
     both files and ordered by value."""
-    rows = clean_rows(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return sorted_codes(rows, [LABEL, *TEXT_COLUMNS]).select("column", "value", "code")
+    return shared_vocabulary(clean_rows(spark, data_dir).where(F.col(LABEL).isNotNull()))
 
 
 def census_label_rate_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
