@@ -22,18 +22,23 @@ def unpivot_values(df: DataFrame, columns: list[str], ids: list[str] | None = No
     return wide.unpivot(ids, columns, "column", "value")
 
 
-def frequency_codes(df: DataFrame, columns: list[str]) -> DataFrame:
+def frequency_codes(df: DataFrame, columns: list[str], flag: str | None = None) -> DataFrame:
     """Codes by descending frequency, ties by ascending value (code points).
 
     One row per column and distinct non-NULL value: ``column, value, n, code``;
     code 0 is the most frequent value. This is the order ``StringIndexer``
-    uses with ``stringOrderType='frequencyDesc'``.
+    uses with ``stringOrderType='frequencyDesc'``. With ``flag``, only rows
+    where that boolean column is true are counted (a conditional count, so no
+    filter is pushed into the input's projection).
     """
+    ids = [flag] if flag else []
+    counted = F.count_if(F.col(flag)) if flag else F.count(F.lit(1))
     counts = (
-        unpivot_values(df, columns)
+        unpivot_values(df, columns, ids=ids)
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(counted.alias("n"))
+        .where(F.col("n") > 0)
     )
     order = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
     return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))

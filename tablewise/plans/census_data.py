@@ -259,11 +259,27 @@ def census_approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ).select("column", F.col("q.p").alias("p"), F.col("q.value").alias("value"))
 
 
+def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with ``train_usable`` / ``test_usable`` flags.
+
+    Queries over usable rows aggregate with these flags (conditional counts)
+    instead of filtering first: a filter on parsed fields would be pushed
+    below the parse and evaluate it twice, while a flag is computed once in
+    the same projection.
+    """
+    usable_now = usable_flag()
+    return clean_rows(spark, data_dir).select(
+        "*",
+        (usable_now & (F.col("file") == TRAIN_FILE)).alias("train_usable"),
+        (usable_now & (F.col("file") == TEST_FILE)).alias("test_usable"),
+    )
+
+
 def census_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the label and each categorical feature, fitted on usable
     training rows by descending frequency (ties by value)."""
-    rows = usable_training_rows(spark, data_dir)
-    return frequency_codes(rows, [LABEL, *CENSUS_SPEC.categorical]).select(
+    rows = flagged_rows(spark, data_dir)
+    return frequency_codes(rows, [LABEL, *CENSUS_SPEC.categorical], flag="train_usable").select(
         "column", "value", "n", "code"
     )
 
@@ -282,23 +298,29 @@ def census_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_label_rate_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share of >50K per value of each categorical feature (training)."""
-    rows = usable_training_rows(spark, data_dir)
-    long = unpivot_values(rows, list(CENSUS_SPEC.categorical), ids=[LABEL])
-    return long.groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col(LABEL) == LABEL_HIGH).cast("double")).alias("high_share"),
+    rows = flagged_rows(spark, data_dir)
+    long = unpivot_values(rows, list(CENSUS_SPEC.categorical), ids=[LABEL, "train_usable"])
+    keep = F.col("train_usable")
+    counts = long.groupBy("column", "value").agg(
+        F.count_if(keep).alias("n"),
+        F.avg(F.when(keep, (F.col(LABEL) == LABEL_HIGH).cast("double"))).alias("high_share"),
     )
+    return counts.where(F.col("n") > 0)
 
 
 def census_grid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct training values of each continuous feature, with counts."""
     from pyspark.sql import Window
 
-    rows = usable_training_rows(spark, data_dir)
-    long = rows.select(*[F.col(f"`{c}`") for c in CONTINUOUS_GRID_COLUMNS]).unpivot(
-        [], CONTINUOUS_GRID_COLUMNS, "column", "value"
+    rows = flagged_rows(spark, data_dir)
+    long = rows.select("train_usable", *[F.col(f"`{c}`") for c in CONTINUOUS_GRID_COLUMNS]).unpivot(
+        ["train_usable"], CONTINUOUS_GRID_COLUMNS, "column", "value"
+    )
+    counts = (
+        long.groupBy("column", "value")
+        .agg(F.count_if(F.col("train_usable")).alias("n"))
+        .where(F.col("n") > 0)
     )
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("column").orderBy("value")
     return counts.withColumn("position", F.row_number().over(order).cast("int"))
 
@@ -306,15 +328,15 @@ def census_grid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test values of each categorical feature never seen in training, with
     their usable test rows: the categories the models code as unseen."""
-    clean = clean_rows(spark, data_dir).where(usable_flag())
-    cats = list(CENSUS_SPEC.categorical)
-    train = unpivot_values(clean.where(F.col("file") == TRAIN_FILE), cats).distinct()
-    test = (
-        unpivot_values(clean.where(F.col("file") == TEST_FILE), cats)
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("test_rows"))
+    rows = flagged_rows(spark, data_dir)
+    long = unpivot_values(rows, list(CENSUS_SPEC.categorical), ids=["train_usable", "test_usable"])
+    per_value = long.groupBy("column", "value").agg(
+        F.count_if(F.col("train_usable")).alias("train_rows"),
+        F.count_if(F.col("test_usable")).alias("test_rows"),
+    )
+    return per_value.where((F.col("train_rows") == 0) & (F.col("test_rows") > 0)).select(
+        "column", "value", "test_rows"
     )
-    return test.join(train, ["column", "value"], "left_anti")
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)
