@@ -134,3 +134,23 @@ def test_forest_rules_cover_every_test_row_in_every_tree(spark, data_dir):
     per_tree = {r.tree_id: r.n for r in rules.groupBy("tree_id").agg(F.sum("test_rows").alias("n")).collect()}
     assert per_tree == {0: data.test.count(), 1: data.test.count(), 2: data.test.count()}
     assert rules.where(F.col("rule").isNull() | (F.col("test_accuracy") > 1)).count() == 0
+
+
+def test_fidelity_formula_and_agreement(spark):
+    from tablewise.plans.census_jobs import surrogate_fidelity
+
+    aligned = spark.createDataFrame(
+        [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 0.0, 1.0), (4, 1.0, 1.0), (5, None, 1.0)], "line_id long, f double, s double"
+    )
+    row = surrogate_fidelity(aligned).first()
+    assert row.n_rows == 4 and row.agreement == 0.75
+    assert abs(row.fidelity - 0.2) < 1e-12
+    assert abs(row.r2 - (-1.0 / 3.0)) < 1e-12
+    constant = spark.createDataFrame([(1, 1.0, 1.0), (2, 1.0, 1.0)], "line_id long, f double, s double")
+    assert surrogate_fidelity(constant).first().r2 is None
+
+
+def test_unseen_category_is_scored_not_rejected(spark, fitted_tree, data_dir):
+    fitted, _ = fitted_tree
+    row = usable_test_rows(spark, data_dir).limit(1).withColumn("workclass", F.lit("Never-seen-before"))
+    assert fitted.score(row).first().predicted_label in {"<=50K", ">50K"}
