@@ -197,7 +197,9 @@ def run_census_surrogate_job(spark: SparkSession, input_dir: str, output_dir: st
         lambda: _write(cm.importance_table(spark, surrogate), f"{output_dir}/surrogate_importances"),
         lambda: _write(cm.rules_with_accuracy(spark, nodes, surrogate_test), f"{output_dir}/surrogate_rules"),
     )
-    return materialize(surrogate_fidelity(aligned), f"{output_dir}/fidelity")
+    fidelity = materialize(surrogate_fidelity(aligned), f"{output_dir}/fidelity")
+    spark.sql("DROP TEMPORARY FUNCTION IF EXISTS squared_difference")
+    return fidelity
 
 
 # ------------------------------------------------------------- query forms
