@@ -103,3 +103,17 @@ def test_census_streams_resume(spark, data_dir):
     assert same_rows(quarantine, census_bad_lines(spark, data_dir))
     batch = fitted.score(data.test).select("line_id", "predicted_label")
     assert same_rows(scored_rows, batch)
+
+
+def test_recon_diff_stream_resumes(spark, data_dir):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    parts = chunks(f"{data_dir}/recon_right.parquet", 4, shuffle=True)
+    left = spark.read.parquet(f"{data_dir}/recon_left.parquet")
+    ddl = "key1 string, key2 string, value1 string, value2 string"
+    cols = compare.RECON_COLUMNS
+    land(parts[:3], src, 0)
+    jobs.run_stream_diff(spark, left, src, cols, ddl, out, max_files=2)
+    land(parts[3:], src, 3)
+    result = jobs.run_stream_diff(spark, left, src, cols, ddl, out, max_files=2, result_view="recon_live")
+    assert same_rows(result, compare.recon_table_diff(spark, data_dir))
+    assert spark.table("recon_live").count() == result.count()
