@@ -229,10 +229,19 @@ def _fitted_tree(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Pr
 def census_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 census features ranked by the tree's impurity-decrease importance
     (the same listing for the census forest is written beside it)."""
-    out, data, fitted = _fitted_tree(spark, data_dir, "census-feature-importance")
-    forest = cm.fit_census_forest(data.train)
-    _write(cm.importance_table(spark, forest), f"{out}/forest_importances")
-    return cm.importance_table(spark, fitted)
+    out = new_output_dir(spark, "census-feature-importance")
+    data = prepare_census(spark, data_dir, out)
+    fitted: dict = {}
+
+    def forest_listing() -> None:
+        forest = cm.fit_census_forest(data.train)
+        _write(cm.importance_table(spark, forest), f"{out}/forest_importances")
+
+    def tree_fit() -> None:
+        fitted["tree"] = cm.fit_census_tree(data.train)
+
+    _concurrently(tree_fit, forest_listing)
+    return cm.importance_table(spark, fitted["tree"])
 
 
 def census_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,14 +253,24 @@ def census_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable rule per leaf with its test rows and test accuracy."""
-    out, data, fitted = _fitted_tree(spark, data_dir, "census-tree-rules")
-    nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
-    scored = _score_test(spark, fitted, data.test, f"{out}/scored", leaf=True)
-    # The rules of every tree of the census forest, in the same form.
-    forest = cm.fit_census_forest(data.train)
-    forest_nodes = cm.node_table(spark, forest, f"{out}/forest_model")
-    _write(cm.forest_rules_with_accuracy(spark, forest, forest_nodes, data.test), f"{out}/forest_rules")
-    return cm.rules_with_accuracy(spark, nodes, scored)
+    out = new_output_dir(spark, "census-tree-rules")
+    data = prepare_census(spark, data_dir, out)
+    result: dict = {}
+
+    def tree_rules() -> None:
+        fitted = cm.fit_census_tree(data.train)
+        nodes = cm.node_table(spark, fitted, f"{out}/model")[0]
+        scored = _score_test(spark, fitted, data.test, f"{out}/scored", leaf=True)
+        result["rules"] = materialize(cm.rules_with_accuracy(spark, nodes, scored), f"{out}/rules")
+
+    def forest_rules() -> None:
+        # The rules of every tree of the census forest, in the same form.
+        forest = cm.fit_census_forest(data.train)
+        forest_nodes = cm.node_table(spark, forest, f"{out}/forest_model")
+        _write(cm.forest_rules_with_accuracy(spark, forest, forest_nodes, data.test), f"{out}/forest_rules")
+
+    _concurrently(tree_rules, forest_rules)
+    return result["rules"]
 
 
 def census_tree_json(spark: SparkSession, data_dir: str) -> DataFrame:
