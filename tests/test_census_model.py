@@ -154,3 +154,23 @@ def test_unseen_category_is_scored_not_rejected(spark, fitted_tree, data_dir):
     fitted, _ = fitted_tree
     row = usable_test_rows(spark, data_dir).limit(1).withColumn("workclass", F.lit("Never-seen-before"))
     assert fitted.score(row).first().predicted_label in {"<=50K", ">50K"}
+
+
+def test_leaf_prediction_is_majority_training_label(spark, fitted_tree, data_dir):
+    from tablewise.operators.trees import leaf_rules
+
+    fitted, nodes = fitted_tree
+    leaf_of_index = {r["leaf_index"]: r["leaf_id"] for r in leaf_rules(nodes)}
+    prediction = {n["node_id"]: n["prediction"] for n in nodes if n["node_type"] == "leaf"}
+    train = usable_training_rows(spark, data_dir)
+    counts = (
+        fitted.score(train).groupBy(F.col("leaf").cast("int").alias("leaf"), "label").count().collect()
+    )
+    per_leaf: dict = {}
+    for r in counts:
+        per_leaf.setdefault(leaf_of_index[r.leaf], {})[r.label] = r["count"]
+    for leaf_id, by_label in per_leaf.items():
+        top = max(by_label.values())
+        assert by_label.get(prediction[leaf_id], 0) == top
+    train_rows = {n["node_id"]: n["train_rows"] for n in nodes}
+    assert all(sum(v.values()) == train_rows[k] for k, v in per_leaf.items())
