@@ -32,3 +32,10 @@ def test_preview_order_and_status(spark, data_dir):
 def test_duplicate_ids(spark, data_dir):
     got = {r.id: (r.n_rows, r.n_values, r.has_null_value) for r in values.value_duplicate_ids(spark, data_dir).collect()}
     assert got == {1: (2, 2, False), 3: (2, 1, False)}
+
+
+def test_lookup_by_id(spark, data_dir):
+    assert sorted(r.value for r in values.value_lookup(spark, data_dir, 1).collect()) == [5, 6]
+    assert [tuple(r) for r in values.value_lookup(spark, data_dir, 2).collect()] == [(2, None)]
+    assert values.value_lookup(spark, data_dir, 99).count() == 0
+    assert values.value_lookup(spark, data_dir, None).count() == 0
