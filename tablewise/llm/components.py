@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tablewise.session import materialize, new_output_dir
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """True when every node hangs under one component and no component hangs itself."""
+    ends = links.select(F.stack(F.lit(2), F.col("node"), F.lit(1), F.col("component"), F.lit(0)).alias("end", "under"))
+    uses = ends.groupBy("end").agg(F.sum("under").alias("under"), F.min("under").alias("top"))
+    return uses.where("under > 1 or (under = 1 and top = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,17 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     links = materialize(links, new_output_dir(spark, "components"))
-    before = _fingerprint(links)
-    while before[0]:
+    while not _are_stars(links):
         both = links.select("node", F.col("component").alias("other")).unionByName(
             links.select(F.col("component").alias("node"), F.col("node").alias("other"))
         )
         lowest = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low"))
         larger = (
-            both.join(lowest, "node")
-            .where("other > node")
+            both.where("other > node")
+            .join(lowest, "node")
             .select(F.col("other").alias("node"), F.col("low").alias("component"))
-            .distinct()
         )
         lowest = larger.groupBy("node").agg(F.min("component").alias("low"))
         smaller = larger.join(lowest, "node").where("component > low").select(F.col("component").alias("node"), "low")
@@ -47,9 +48,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             lowest.unionByName(smaller).distinct().withColumnRenamed("low", "component"),
             new_output_dir(spark, "components"),
         )
-        now = _fingerprint(links)
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("component").alias("node"), "component").distinct()
     return links.unionByName(roots)

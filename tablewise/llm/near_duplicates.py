@@ -29,7 +29,7 @@ POSTED = COORDINATES - MATCHES + 1
 # Longer lists and groups are compared block against block, each pair of
 # blocks in a group of its own.
 LIST_BLOCK = 8192
-GROUP_BLOCK = 3000
+GROUP_BLOCK = 2048
 SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, COORDINATES) | np.uint64(1)
 
 
@@ -58,37 +58,32 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         )
 
 
-def _spread(
-    first: int, rest: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """All of ``rest`` reachable from ``first``, as (from, to) steps, and what is left."""
-    steps: list[tuple[int, int]] = []
-    edge = np.array([first])
-    while len(edge) and len(rest):
-        via = np.full(len(rest), -1)
-        for at in range(0, len(edge), 64):
-            open_ = np.flatnonzero(via < 0)
-            if not len(open_):
-                break
-            found = linked(edge[at : at + 64], rest[open_])
-            hit = found.any(axis=0)
-            via[open_[hit]] = edge[at : at + 64][found[:, hit].argmax(axis=0)]
-        reached = via >= 0
-        edge = rest[reached]
-        steps += zip(via[reached].tolist(), edge.tolist())
-        rest = rest[~reached]
-    return steps, rest
-
-
 def spanning_links(
     members: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> list[tuple[int, int]]:
-    """Just enough of the pairs that ``linked`` accepts to connect all that they connect."""
-    steps: list[tuple[int, int]] = []
+) -> np.ndarray:
+    """Just enough pairs to connect all that ``linked`` connects among ``members``.
+
+    Rows are (first, via, member): the first member of a connected part, the one
+    through which the third was reached, and that third.
+    """
+    found: list[np.ndarray] = [np.zeros((0, 3), dtype=np.int64)]
     while len(members) > 1:
-        found, members = _spread(int(members[0]), members[1:], linked)
-        steps += found
-    return steps
+        first, edge, rest = members[0], members[:1], members[1:]
+        while len(edge) and len(rest):
+            via = np.full(len(rest), -1)
+            for at in range(0, len(edge), 64):
+                open_ = np.flatnonzero(via < 0)
+                if not len(open_):
+                    break
+                near = linked(edge[at : at + 64], rest[open_])
+                hit = near.any(axis=0)
+                via[open_[hit]] = edge[at : at + 64][near[:, hit].argmax(axis=0)]
+            reached = via >= 0
+            edge = rest[reached]
+            found.append(np.stack([np.full(len(edge), first), via[reached], edge], axis=1))
+            rest = rest[~reached]
+        members = rest
+    return np.concatenate(found)
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +97,19 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.repeat(starts, sizes)
         alike = (signs == signs[head]).sum(axis=1) >= MATCHES
         simple = np.repeat(np.logical_and.reduceat(alike, starts), sizes)
-        pairs = [np.stack([head, np.arange(len(keys))], axis=1)[simple & (head != np.arange(len(keys)))]]
+        own = np.arange(len(keys))
+        links = [np.stack([head, head, own], axis=1)[simple & (head != own)]]
         for start, size in zip(starts[~simple[starts]], sizes[~simple[starts]]):
-            found = spanning_links(
-                np.arange(start, start + size),
-                lambda a, b: (signs[a][:, None, :] == signs[b][None, :, :]).sum(axis=2) >= MATCHES,
+            links.append(
+                spanning_links(
+                    np.arange(start, start + size),
+                    lambda a, b: (signs[a][:, None, :] == signs[b][None, :, :]).sum(axis=2) >= MATCHES,
+                )
             )
-            pairs.append(np.array(found, dtype=np.int64).reshape(-1, 2))
-        a, b = np.concatenate(pairs).T
-        met = ((signs[a] == signs[b]) & (np.arange(COORDINATES) < posted[a][:, None])).any(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[a[~met]]), pa.array(nodes[b[~met]])], ["a", "b"])
+        first, via, member = np.concatenate(links).T
+        # A pair that shares an earlier list is already connected there.
+        met = ((signs[via] == signs[member]) & (np.arange(COORDINATES) < posted[via][:, None])).any(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[first[~met]]), pa.array(nodes[member[~met]])], ["a", "b"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -149,21 +147,18 @@ def similar_sets(names: list[int], sets: list[np.ndarray], percent: int) -> np.n
     keep = shared[column]
     owner, column, width = owner[keep], places[column[keep]], int(shared.sum())
     step = max(1, (1 << 24) // len(sets))
-    parts = []
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
     for low in range(0, width, step):
         inside = (column >= low) & (column < low + step)
         part = np.zeros((len(sets), min(step, width - low)), dtype=np.float32)
         part[owner[inside], column[inside] - low] = 1
-        parts.append(part)
-
-    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        common = np.zeros((len(a), len(b)), dtype=np.float64)
-        for part in parts:
-            common += part[a] @ part[b].T
-        return (100 * common >= percent * (sizes[a][:, None] + sizes[b][None, :] - common)) & (common > 0)
-
+        common += part @ part.T
+    similar = np.zeros(common.shape, dtype=bool)
+    for row, size in enumerate(sizes):
+        both = common[row].astype(np.float64)
+        similar[row] = (both > 0) & (100 * both >= percent * (size + sizes - both))
     names = np.array(names, dtype=np.int64)
-    return names[np.array(spanning_links(np.arange(len(sets)), linked), dtype=np.int64).reshape(-1, 2)]
+    return names[spanning_links(np.arange(len(sets)), lambda a, b: similar[np.ix_(a, b)])[:, [0, 2]]]
 
 
 def _in_blocks(df: DataFrame, name: str, key: Column, size: Column, block: int) -> DataFrame:
@@ -201,7 +196,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         new_output_dir(spark, "signatures"),
     )
     sets = facts.where("set_key is not null")
-    classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    classes = materialize(
+        sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
+        new_output_dir(spark, "shingle-sets"),
+    )
 
     coordinate = F.explode(F.sequence(F.lit(0), F.lit(POSTED - 1)))
     postings = classes.select("set_key", "signature", coordinate.alias("coordinate")).select(
@@ -213,7 +211,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         posted.select("set_key", "coordinate", "list")
         .join(classes.select("set_key", "signature"), "set_key")
         .repartition("list")
-        .sortWithinPartitions("list")
+        .sortWithinPartitions("list", "set_key")
         .mapInArrow(_collisions, "a long, b long")
     )
     groups = connected_components(collisions)
@@ -233,7 +231,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         _in_blocks(candidates, "cell", F.col("component"), F.col("size"), GROUP_BLOCK)
         .select("cell", "set_key", "text")
         .repartition("cell")
-        .sortWithinPartitions("cell")
+        .sortWithinPartitions("cell", "set_key")
         .mapInArrow(lambda batches: _confirmed(batches, words, percent), "a long, b long")
     )
     linked = connected_components(links).withColumnRenamed("node", "set_key")
