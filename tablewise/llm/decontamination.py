@@ -12,12 +12,14 @@ item's words survived, so only windows lined up on such a run are embedded.
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +154,16 @@ def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int,
     return [(row, item, first, size, edits) for (row, item), (edits, first, size) in best.items()]
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast[Index]]:
+    """Indexes over the items, ITEMS_AT_ONCE or so in each."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        texts = pa.array(part.column("text").to_pylist(), pa.string())
+        yield benchmark.sparkSession.sparkContext.broadcast(build_index(texts, part.column("item_id").to_pylist()))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -164,25 +176,33 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     number is not bounded by memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        column = part.column("text").combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        index = docs.sparkSession.sparkContext.broadcast(build_index(column, part.column("item_id").to_pylist()))
 
-        def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+    def search(index: Broadcast[Index]) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = ["doc_id", "item_id", "first_word", "n_words", "edits"]
             for batch in batches:
                 leaks = find_leaks(TextWords(batch.column("text"), lower=True), index.value)
                 rows = [(batch.column("doc_id")[r].as_py(), index.value.ids[i], *rest) for r, i, *rest in leaks]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], names)
 
-        leaks = texts.mapInArrow(scan, "doc_id long, item_id long, first_word long, n_words long, edits long")
-        found = leaks if found is None else found.unionByName(leaks)
-    return found
+        return texts.mapInArrow(scan, "doc_id long, item_id long, first_word long, n_words long, edits long")
+
+    return functools.reduce(DataFrame.unionByName, map(search, _indexes(benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, that contain no item of ``benchmark``."""
+
+    def clean(docs: DataFrame, index: Broadcast[Index]) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, dtype=bool)
+                keep[[leak[0] for leak in find_leaks(TextWords(batch.column("text"), lower=True), index.value)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return docs.mapInArrow(scan, docs.schema)
+
+    return functools.reduce(clean, _indexes(benchmark), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,6 +247,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, whose document is kept; exact repeats of a row once.
+
+    Rows without a doc_id cannot be told apart and all stay if one of them does.
+    """
+    kept = near_duplicates(docs, words, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    chosen = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text"])
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents over four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)

@@ -241,6 +241,19 @@ def score_quality(docs: DataFrame, model: Model, metadata: tuple[str, ...] = MET
     )
 
 
+def good_documents(docs: DataFrame, model: Model, metadata: tuple[str, ...] = METADATA) -> DataFrame:
+    """The rows of ``docs``, all columns, that score at least GOOD_FROM."""
+    names = list(metadata)
+    model = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = scores(model.value, text_features(batch.column("text"), _metadata(batch, names)))
+            yield batch.filter(pa.array(found >= GOOD_FROM))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, learned from the labelled ones outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
