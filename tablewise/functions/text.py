@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 WHITESPACE = r"[ \t\n\x0B\f\r]"
 WHITESPACE_CHARS = " \t\n\x0b\f\r"
 # A decimal number with an optional sign: 12, -3, +4.5, 7., .5
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# \z is the very end; $ would also match before a trailing line terminator.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # An optionally signed run of digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +41,7 @@ def read_number(c: Column | str) -> Column:
     """The piece as a double when, stripped of white space, it is a decimal
     number with an optional sign; NULL otherwise (``NA``, ``4O``, ``-``, empty)."""
     stripped = strip_ws(c)
-    return F.when(stripped.rlike(DECIMAL_NUMBER), stripped.cast("double"))
+    return F.when(stripped.rlike(DECIMAL_NUMBER), stripped.try_cast("double"))
 
 
 def is_number(c: Column | str) -> Column:

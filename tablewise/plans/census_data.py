@@ -34,7 +34,7 @@ CONTINUOUS_GRID_COLUMNS = list(CENSUS_SPEC.continuous)
 
 
 def census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "census_lines", spread_rows=True).select("line_id", "file", "line")
+    return read_table(spark, data_dir, "census_lines").select("line_id", "file", "line")
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,17 +235,18 @@ def census_approx_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01
     )
 
 
+QUANTILE_COLUMNS = ["age", "fnlwgt", "capital-gain", "capital-loss", "hours-per-week"]
 QUANTILE_PROBABILITIES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
 def census_approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Quartiles and upper percentiles of the numeric columns in one pass.
+    """Quartiles and upper percentiles of the measured columns in one pass.
 
     ``percentile_approx`` keeps a mergeable summary per task; its rank error
     is at most ``N / accuracy`` (here 0.0001 N), far inside 0.01 N.
     """
     clean = clean_rows(spark, data_dir)
-    columns = NUMERIC_COLUMNS
+    columns = QUANTILE_COLUMNS
     wide = clean.agg(
         *[
             F.percentile_approx(F.col(f"`{c}`"), QUANTILE_PROBABILITIES, accuracy).alias(c)

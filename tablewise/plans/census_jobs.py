@@ -15,11 +15,12 @@ shared folder.
 
 from __future__ import annotations
 
+import functools
 import argparse
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import trees
@@ -32,7 +33,7 @@ from tablewise.operators.evaluate import (
 from tablewise.plans import census_model as cm
 from tablewise.plans.census_data import CENSUS_SPEC, PreparedCensus, prepare_census
 from tablewise.session import materialize, new_output_dir
-from tablewise.sources.census import KNOWN_LABELS, LABEL, LABEL_HIGH, LABEL_LOW
+from tablewise.sources.census import KNOWN_LABELS, LABEL, LABEL_HIGH, LABEL_LOW, TEST_FILE
 
 PREDICTION_COLUMNS = ["line_id", "label", "predicted_label", "correct"]
 
@@ -384,7 +385,8 @@ def run_census_inference_bundle(spark: SparkSession, input_dir: str, output_dir:
     bundle = fitted.scoring_model()
     bundle.write().save(f"{output_dir}/bundle")
     reloaded = PipelineModel.load(f"{output_dir}/bundle")
-    unlabeled = data.test.drop(LABEL)
+    complete = functools.reduce(Column.__and__, [F.col(f"`{c}`").isNotNull() for c in CENSUS_SPEC.features])
+    unlabeled = data.clean.where((F.col("file") == TEST_FILE) & complete).drop(LABEL, "usable")
     predictions = reloaded.transform(unlabeled).select("line_id", "predicted_label")
     return materialize(predictions, f"{output_dir}/predictions")
 

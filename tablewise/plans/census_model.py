@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import trees
 from tablewise.operators.features import FeatureSpec
 from tablewise.plans.census_data import CENSUS_SPEC
+from tablewise.session import training_layout
 from tablewise.sources.census import LABEL, LABEL_HIGH
 
 SEED = 42
@@ -121,7 +122,7 @@ def fit_classifier(
     training rows are persisted for the learner's repeated passes and
     released afterwards.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train, "line_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if label_model is None:
             label_model = StringIndexer(

@@ -156,8 +156,10 @@ def recon_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_text_views(spark: SparkSession, data_dir: str, left_name: str = "text_left", right_name: str = "text_right") -> tuple[DataFrame, DataFrame]:
     """Load both exports as named one-column views and read them back by SQL."""
-    read_table(spark, data_dir, "text_left").select("values").createOrReplaceTempView(left_name)
-    read_table(spark, data_dir, "text_right").select("values").createOrReplaceTempView(right_name)
+    left, right = read_table(spark, data_dir, "text_left"), read_table(spark, data_dir, "text_right")
+    diff.require_same_schema(left, right)
+    left.select("values").createOrReplaceTempView(left_name)
+    right.select("values").createOrReplaceTempView(right_name)
     return spark.sql(f"SELECT * FROM {left_name}"), spark.sql(f"SELECT * FROM {right_name}")
 
 

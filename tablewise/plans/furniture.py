@@ -27,7 +27,7 @@ from tablewise.operators import trees
 from tablewise.operators.encode import frequency_codes
 from tablewise.operators.evaluate import accuracy_error, confusion_matrix
 from tablewise.operators.split import duckdb_bucket_sql, random_split, stratified_split
-from tablewise.session import materialize, new_output_dir, read_table, spread
+from tablewise.session import materialize, new_output_dir, read_table, training_layout
 
 FURNITURE_COLUMNS = ["rec_number", "height", "hand_rest", "shape"]
 # Sampling rate of each shape in the stratified splits.
@@ -67,7 +67,7 @@ def fit_shape_model(
     )
     stages = [label_model]
     inputs = ["height"]
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train, *train.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prepared = label_model.transform(train)
         if with_hand_rest:
@@ -120,7 +120,7 @@ def run_shapes_job(
     """Split usable furniture rows, train the shape tree and predict every
     held-out row; write accuracy, confusion matrix and tree tables."""
     required = ["height", "shape"] + (["hand_rest"] if with_hand_rest else [])
-    rows = usable_rows(spread(furniture(spark, data_dir)), *required)
+    rows = usable_rows(furniture(spark, data_dir), *required)
     if stratified:
         split = stratified_split(rows, "shape", SHAPE_FRACTIONS, STRATIFIED_SEED)
     else:

@@ -15,6 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Partitions that models are trained on. Another number gives another, equally
+# good model, so it depends neither on the data nor on the cluster; raise it
+# where a partition of the training rows would not fit in a task.
+TRAINING_PARTITIONS = 16
+
+
 def _checkpoint_root(spark: SparkSession) -> str | None:
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -49,29 +55,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
-    ``spread_rows`` is for inputs whose per-row work is heavy (text parsing,
-    model training and scoring); aggregations read the table as stored and
-    combine map-side instead.
+    A small table stored as one row group scans as one partition, and its rows
+    are then parsed on one core. Setting ``spark.tablewise.inputPartitions``
+    deals the rows of every table to that many partitions; it is unset by default.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
+    partitions = spark.conf.get("spark.tablewise.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A small table stored as one file with one row group scans as a single
-    partition, so its parsing and scoring would run on one core. Such an
-    input is redistributed round-robin (a cheap shuffle of a small table);
-    a large input already has more splits than cores and is left as read.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def training_layout(df: DataFrame, *keys: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Lay rows out by ``keys`` alone, so that learners which sample or sum by
+    partition give the same model on any cluster. ``keys`` should tell rows apart."""
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -23,14 +23,19 @@ BATCH = "_batch"
 ATTEMPT = "_attempt"
 
 
+def stored_table(data_dir: str, name: str) -> str:
+    """Stream source of a stored table, be it one file or a folder of part files.
+
+    A source must be a folder or a pattern; this pattern matches just the table.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def table_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_pattern: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in ``folder`` (optionally only
-    those whose names match ``file_pattern``)."""
+    """Stream the Parquet files that land in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

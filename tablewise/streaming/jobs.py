@@ -22,7 +22,7 @@ from tablewise.plans.census_data import CENSUS_SPEC, prepare_census
 from tablewise.session import new_output_dir, read_table
 from tablewise.sources import census
 from tablewise.sources.census import TEST_FILE
-from tablewise.streaming.batches import BatchLog, append_files, run_available, table_stream
+from tablewise.streaming.batches import BatchLog, append_files, run_available, stored_table, table_stream
 
 CENSUS_LINES_SCHEMA = "line_id bigint, file string, line string"
 
@@ -35,11 +35,11 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def run_census_clean_stream(
-    spark: SparkSession, source_dir: str, output_dir: str, file_pattern: str | None = None, max_files: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Clean census lines as they arrive into ``<output>/clean`` and
     quarantine failing lines with their reason in ``<output>/quarantine``."""
-    lines = table_stream(spark, source_dir, _schema(spark, CENSUS_LINES_SCHEMA), file_pattern, max_files)
+    lines = table_stream(spark, source_dir, _schema(spark, CENSUS_LINES_SCHEMA), max_files)
     append_files(census.clean_lines(lines), f"{output_dir}/clean", f"{output_dir}/checkpoints/clean")
     quarantine = lines.select(
         "line_id", "file", "line", census.bad_line_reason(F.col("line")).alias("reason")
@@ -51,7 +51,7 @@ def run_census_clean_stream(
 def census_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census lines ingested as a stream into the clean table."""
     out = new_output_dir(spark, "census-clean-stream")
-    clean = run_census_clean_stream(spark, data_dir, out, file_pattern="census_lines.parquet")
+    clean = run_census_clean_stream(spark, stored_table(data_dir, "census_lines"), out)
     return clean.select("line_id", "file", "age", "label")
 
 
@@ -60,12 +60,11 @@ def run_census_stream_score(
     fitted: cm.FittedClassifier,
     source_dir: str,
     output_dir: str,
-    file_pattern: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """Score usable census.test lines as they arrive with a fitted model,
     appending ``(line_id, predicted_label)`` to ``<output>/predictions``."""
-    lines = table_stream(spark, source_dir, _schema(spark, CENSUS_LINES_SCHEMA), file_pattern, max_files)
+    lines = table_stream(spark, source_dir, _schema(spark, CENSUS_LINES_SCHEMA), max_files)
     rows = census.clean_lines(lines.where(F.col("file") == TEST_FILE))
     features_present = F.lit(True)
     for c in CENSUS_SPEC.features:
@@ -79,7 +78,7 @@ def census_stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the census tree for test lines scored as a stream."""
     out = new_output_dir(spark, "census-stream-score")
     fitted = cm.fit_census_tree(prepare_census(spark, data_dir, out).train)
-    return run_census_stream_score(spark, fitted, data_dir, out, file_pattern="census_lines.parquet")
+    return run_census_stream_score(spark, fitted, stored_table(data_dir, "census_lines"), out)
 
 
 # ------------------------------------------------------------- comparisons
@@ -92,38 +91,47 @@ def run_stream_diff(
     columns: list[str],
     row_ddl: str,
     output_dir: str,
-    file_pattern: str | None = None,
     max_files: int | None = None,
     result_view: str | None = None,
 ) -> DataFrame:
     """Compare rows arriving in ``source_dir`` (right side) with the
     ``reference`` table (left side) as multisets of ``columns``.
 
-    The result is a view over the committed batch partials, so it reflects
-    every batch as soon as it commits; ``result_view`` also registers it
-    under that name for SQL.
+    The result is a view over the committed batch partials. ``result_view``
+    also registers it under that name for SQL, anew with every batch, so the
+    view advances with the stream.
     """
     log = BatchLog(f"{output_dir}/right_counts")
-    stream = table_stream(spark, source_dir, _schema(spark, row_ddl), file_pattern, max_files).select(*columns)
+    stream = table_stream(spark, source_dir, _schema(spark, row_ddl), max_files).select(*columns)
 
     def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
         return batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
 
-    run_available(stream.writeStream.foreachBatch(log.sink(partial)), f"{output_dir}/checkpoint")
-    partials = log.read(spark, f"{row_ddl}, _n bigint")
-    counts = diff.multiset_counts(reference.select(*columns), partials, columns, right_weight="_n")
-    result = counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
-    if result_view:
-        result.createOrReplaceTempView(result_view)
-    return result
+    def current() -> DataFrame:
+        partials = log.read(spark, f"{row_ddl}, _n bigint")
+        counts = diff.multiset_counts(reference.select(*columns), partials, columns, right_weight="_n")
+        result = counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
+        if result_view:
+            result.createOrReplaceTempView(result_view)
+        return result
+
+    write = log.sink(partial)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if result_view:
+            current()
+
+    run_available(stream.writeStream.foreachBatch(advance), f"{output_dir}/checkpoint")
+    return current()
 
 
 def text_diff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text export diff with the right export arriving as a stream."""
     left = read_table(spark, data_dir, "text_left").select("values")
     return run_stream_diff(
-        spark, left, data_dir, ["values"], "values string", new_output_dir(spark, "text-diff-stream"),
-        file_pattern="text_right.parquet", result_view="text_diff_current",
+        spark, left, stored_table(data_dir, "text_right"), ["values"], "values string",
+        new_output_dir(spark, "text-diff-stream"), result_view="text_diff_current",
     )
 
 
@@ -132,8 +140,8 @@ def recon_diff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     left = read_table(spark, data_dir, "recon_left").select(*compare.RECON_COLUMNS)
     ddl = "key1 string, key2 string, value1 string, value2 string"
     return run_stream_diff(
-        spark, left, data_dir, compare.RECON_COLUMNS, ddl, new_output_dir(spark, "recon-diff-stream"),
-        file_pattern="recon_right.parquet", result_view="recon_diff_current",
+        spark, left, stored_table(data_dir, "recon_right"), compare.RECON_COLUMNS, ddl,
+        new_output_dir(spark, "recon-diff-stream"), result_view="recon_diff_current",
     )
 
 
@@ -152,14 +160,14 @@ _RANK_INPUT = ["tuning_job_name", "training_job_name", "final_objective_value",
 
 
 def run_leaderboard_stream(
-    spark: SparkSession, source_dir: str, output_dir: str, file_pattern: str | None = None, max_files: int | None = None,
+    spark: SparkSession, source_dir: str, output_dir: str, max_files: int | None = None,
     k: int = search.TOP_K,
 ) -> DataFrame:
     """Keep the top-k leaderboard of every search as candidate results arrive
     in any order: each batch merges its rows into the previous leaderboard
     version (top-k of a union of top-k lists is exact) and writes a new one."""
     log = BatchLog(f"{output_dir}/leaderboard")
-    stream = table_stream(spark, source_dir, _schema(spark, TRAINING_JOBS_DDL), file_pattern, max_files)
+    stream = table_stream(spark, source_dir, _schema(spark, TRAINING_JOBS_DDL), max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:
         current = batch.select(*_RANK_INPUT)
@@ -179,7 +187,7 @@ def run_leaderboard_stream(
 def leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-20 leaderboard of every search maintained over a stream of results."""
     return run_leaderboard_stream(
-        spark, data_dir, new_output_dir(spark, "leaderboard-stream"), file_pattern="training_jobs.parquet"
+        spark, stored_table(data_dir, "training_jobs"), new_output_dir(spark, "leaderboard-stream")
     )
 
 
@@ -190,13 +198,13 @@ SCORED_LINES_DDL = "line_id bigint, line string"
 
 def run_scored_stream_accuracy(
     spark: SparkSession, truth: DataFrame, source_dir: str, output_dir: str,
-    file_pattern: str | None = None, max_files: int | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Running evaluation of the external scorer: each batch of output lines
     is reduced to ``(line_id, code, n)``; the evaluation is recomputed from
     those partials and the truth table."""
     log = BatchLog(f"{output_dir}/codes")
-    stream = table_stream(spark, source_dir, _schema(spark, SCORED_LINES_DDL), file_pattern, max_files)
+    stream = table_stream(spark, source_dir, _schema(spark, SCORED_LINES_DDL), max_files)
 
     def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
         return scored.parse_codes(batch).groupBy("line_id", "code").agg(F.count(F.lit(1)).alias("n"))
@@ -213,7 +221,7 @@ def scored_stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation of the external scorer with its output arriving as a stream."""
     truth = scored.truth_rows(spark, data_dir)
     return run_scored_stream_accuracy(
-        spark, truth, data_dir, new_output_dir(spark, "scored-stream-accuracy"), file_pattern="scored_lines.parquet"
+        spark, truth, stored_table(data_dir, "scored_lines"), new_output_dir(spark, "scored-stream-accuracy")
     )
 
 
