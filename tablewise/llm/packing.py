@@ -42,13 +42,25 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """The texts with fewer distinct words but the same ids.
+
+    The vocabulary ignores case and always splits between a letter and a sign,
+    so ASCII letters are lowered and signs after them stand apart. Texts with
+    combining marks, which upper and lower case compose differently, or with
+    the opening of a special token stay as they are.
+    """
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([!-&(-/:-@\[-`{}~]+)", r"\1 \2")
+    return pc.if_else(pc.match_substring_regex(texts, "<\\||[\u0300-\u036f]"), texts, plain)
+
+
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts in a row, and where each text's ids start and end.
 
     The vocabulary drops white space and never joins across it, so a text's ids
     are those of its words in order; each distinct word is tokenized once.
     """
-    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    words = pc.ascii_split_whitespace(_simplified(texts.cast(pa.large_string()).fill_null("")))
     bounds = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
     coded = words.flatten().dictionary_encode()
     distinct, which = coded.dictionary, coded.indices.to_numpy()
