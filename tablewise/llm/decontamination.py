@@ -35,7 +35,7 @@ LEAST_WORDS = 6
 # Walks and samplings per walk; enough for a recall above 0.9 at the most edits.
 WALKS = 8
 SAMPLES = 16
-PLACES = 2
+PLACES = 3
 ITEMS_AT_ONCE = 20_000
 
 
@@ -123,13 +123,19 @@ def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int,
     at = np.flatnonzero(seen[(runs >> np.uint64(44)).astype(np.int64)])
     low = np.searchsorted(index.runs, runs[at], side="left")
     entry, which = _ranges(low, np.searchsorted(index.runs, runs[at], side="right"))
-    lengths = np.array([len(x) for x in index.items])[index.run_item[entry]]
     row = np.searchsorted(words.bounds, at[which], side="right") - 1
+    # Each edit breaks at most RUN of an item's runs; the others must be there.
+    length = np.array([len(x) for x in index.items])
+    needed = length - RUN + 1 - RUN * (length * EDIT_PERCENT // 100)
+    _, pair, times = np.unique(row * len(length) + index.run_item[entry], return_inverse=True, return_counts=True)
+    enough = times[pair] >= needed[index.run_item[entry]]
+    entry, which, row = entry[enough], which[enough], row[enough]
+    lengths = length[index.run_item[entry]]
     # Windows stay inside their document; a shorter document has none but itself.
     start = np.minimum(at[which] - index.run_at[entry], words.bounds[row + 1] - lengths)
     start = np.maximum(start, words.bounds[row])
     windows = np.unique(np.stack([lengths, start, row]), axis=1)
-    candidates = set()
+    found = []
     for length in np.unique(windows[0]):
         _, starts, rows = windows[:, windows[0] == length]
         place = starts[:, None] + np.arange(length)
@@ -139,9 +145,13 @@ def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int,
         table, owner = index.buckets[int(length)]
         entry, which = _ranges(np.searchsorted(table, keys, side="left"), np.searchsorted(table, keys, side="right"))
         window = which // (WALKS * SAMPLES)
-        candidates |= set(zip(rows[window].tolist(), owner[entry].tolist(), starts[window].tolist()))
+        found.append(np.stack([rows[window], owner[entry], starts[window]]))
+    if not found:
+        return []
+    candidates, shared = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for row, item, start in sorted(candidates):
+    # Most shared buckets first: an exact copy then ends the search for its item.
+    for row, item, start in candidates[:, np.argsort(-shared, kind="stable")].T.tolist():
         codes = index.items[item]
         allowed = len(codes) * EDIT_PERCENT // 100
         known = best.get((row, item))
