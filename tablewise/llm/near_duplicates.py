@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.components import connected_components
-from tablewise.llm.words import TextWords, mix, shingle_sets, whole_groups
+from tablewise.llm.words import TextWords, mix, shingle_sets, small_batches, whole_groups
 from tablewise.session import materialize, new_output_dir, read_table
 
 COORDINATES = 20
@@ -45,7 +45,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def _signed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = shingle_sets(TextWords(batch.column("text"), lower=True), words)
         yield pa.RecordBatch.from_arrays(
             [

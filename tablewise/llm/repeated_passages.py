@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.words import MULTIPLIER, TextWords, mix, ngram_hashes
+from tablewise.llm.words import MULTIPLIER, TextWords, mix, ngram_hashes, small_batches
 from tablewise.session import materialize, new_output_dir, read_table
 
 WINDOW = 35
@@ -58,7 +58,7 @@ def _windows(words: TextWords, window: int) -> tuple[np.ndarray, np.ndarray, np.
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the runs that anchor some window, with how often they do so in the batch."""
     reach = window - RUN + 1
-    for batch in batches:
+    for batch in small_batches(batches):
         _, anchor, runs, _ = _windows(TextWords(batch.column("text")), window)
         if len(anchor):
             edge = np.zeros(reach - 1, np.uint64)
@@ -68,7 +68,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def _cells(anchors: np.ndarray) -> np.ndarray:
-    return (mix(anchors.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    """Filter cells, from low bits: the high ones of a minimum are mostly zero."""
+    return (anchors.view(np.uint64) >> np.uint64(1)).astype(np.int64) & ((1 << FILTER_BITS) - 1)
 
 
 def _filter_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +78,22 @@ def _filter_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         cells = _cells(batch.column("anchor").to_numpy())
         for part in np.unique(cells // size).tolist():
-            own = bits.setdefault(part, np.zeros(size, dtype=bool))
-            own[cells[cells // size == part] % size] = True
-    packed = [np.packbits(b).tobytes() for b in bits.values()]
+            own = cells[cells // size == part] % size
+            np.bitwise_or.at(bits.setdefault(part, np.zeros(size // 8, np.uint8)), own >> 3, (1 << (own & 7)).astype(np.uint8))
+    packed = [b.tobytes() for b in bits.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(bits), pa.int64()), pa.array(packed, pa.binary())], ["slice", "bits"])
 
 
+def recurring_filter(anchors: DataFrame) -> bytes:
+    """One bit per cell that some of ``anchors`` falls into: 16 MB for any number of them."""
+    cell = F.shiftrightunsigned("anchor", 1).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    sliced = anchors.repartition(FILTER_SLICES, F.floor(cell / ((1 << FILTER_BITS) // FILTER_SLICES)))
+    bits = np.zeros((FILTER_SLICES, (1 << FILTER_BITS) // FILTER_SLICES // 8), dtype=np.uint8)
+    for part in sliced.mapInArrow(_filter_slices, "slice long, bits binary").collect():
+        bits[part["slice"]] |= np.frombuffer(part["bits"], np.uint8)
+    return bits.tobytes()
+
+
 def text_keys(words: TextWords) -> np.ndarray:
     """A signed 64-bit key of each row's word sequence."""
     place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
@@ -93,8 +104,8 @@ def text_keys(words: TextWords) -> np.ndarray:
 def _stretches(window: int, recurring):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows in a row under one anchor that may recur, as one row."""
-        seen = np.unpackbits(np.frombuffer(recurring.value, np.uint8)).view(bool)
-        for batch in batches:
+        seen = np.frombuffer(recurring.value, np.uint8)
+        for batch in small_batches(batches):
             words = TextWords(batch.column("text"))
             hashes, anchor, _, row = _windows(words, window)
             if not len(hashes):
@@ -102,7 +113,8 @@ def _stretches(window: int, recurring):
             begins = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1 : len(anchor)] != row[: len(anchor) - 1]))
             first = np.flatnonzero(begins)
             last = np.append(first[1:], len(anchor)) - 1
-            keep = (anchor[first] != 0) & seen[_cells(anchor[first])]
+            cell = _cells(anchor[first])
+            keep = (anchor[first] != 0) & ((seen[cell >> 3] >> (cell & 7)) & 1).astype(bool)
             first, last = first[keep], last[keep]
             # The first and the last window overlap, so they settle all words between.
             whole = mix(hashes[first] * MULTIPLIER + hashes[last]) + (last - first).astype(np.uint64)
@@ -143,10 +155,7 @@ def recurring_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     spark = texts.sparkSession
     anchors = texts.mapInArrow(lambda b: _anchors(b, window), "anchor long, times long")
     again = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    bits = np.zeros((FILTER_SLICES, (1 << FILTER_BITS) // FILTER_SLICES // 8), dtype=np.uint8)
-    for part in again.mapInArrow(_filter_slices, "slice long, bits binary").toLocalIterator():
-        bits[part["slice"]] |= np.frombuffer(part["bits"], np.uint8)
-    recurring = spark.sparkContext.broadcast(bits.tobytes())
+    recurring = spark.sparkContext.broadcast(recurring_filter(again))
 
     kind = "text_key long, first long, windows array<long>"
     stretches = texts.mapInArrow(_stretches(window, recurring), f"whole long, {kind}")

@@ -121,6 +121,14 @@ def shingle_sets(words: TextWords, n: int) -> list[np.ndarray]:
     return sets
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the arrays made for their words stay small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by the 64-bit ``key`` so that no group is cut."""
     waiting: list[pa.RecordBatch] = []
