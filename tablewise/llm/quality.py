@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.words import TextWords
+from tablewise.llm.words import TextWords, small_batches
 from tablewise.session import read_table
 
 WORD_BUCKETS = 1 << 15
@@ -191,7 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = METADA
     names = list(metadata)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = text_features(batch.column("text"), _metadata(batch, names))
             cut = rows.bounds[1:-1]
             packed = [[x.tobytes() for x in np.split(part, cut)] for part in (rows.index.astype(np.int32), rows.value)]
@@ -231,7 +231,7 @@ def score_quality(docs: DataFrame, model: Model, metadata: tuple[str, ...] = MET
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = scores(model.value, text_features(batch.column("text"), _metadata(batch, names)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.astype(np.float64))], ["doc_id", "score"])
 
@@ -247,7 +247,7 @@ def good_documents(docs: DataFrame, model: Model, metadata: tuple[str, ...] = ME
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = scores(model.value, text_features(batch.column("text"), _metadata(batch, names)))
             yield batch.filter(pa.array(found >= GOOD_FROM))
 
