@@ -145,32 +145,18 @@ def ranked_copies(rows: DataFrame, keys: list[str], order: list[str], copies: st
 def expand_copies(rows: DataFrame, copies: str, start: str, position: str) -> DataFrame:
     """One row per copy, numbered ``start`` .. ``start + copies - 1``.
 
-    Rows with up to ``COPY_CHUNK`` copies expand in place; larger groups of
-    copies are first cut into chunks that are spread over tasks, so a row
-    repeated millions of times is generated by many tasks, not one.
+    Copies are cut into chunks of ``COPY_CHUNK`` that are spread over tasks, so
+    a row repeated millions of times is generated by many tasks, not one.
     """
-    spark = rows.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small = rows.where(F.col(copies) <= COPY_CHUNK).withColumn(
-        position, F.explode(F.sequence(F.col(start), F.col(start) + F.col(copies) - 1))
-    )
-    big = (
-        rows.where(F.col(copies) > COPY_CHUNK)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / COPY_CHUNK).cast("bigint"))))
-        .repartition(n_parts, "_chunk", start)
-        .withColumn("_from", F.col(start) + F.col("_chunk") * COPY_CHUNK)
-        .withColumn(
-            position,
-            F.explode(
-                F.sequence(
-                    F.col("_from"),
-                    F.least(F.col("_from") + COPY_CHUNK - 1, F.col(start) + F.col(copies) - 1),
-                )
-            ),
-        )
-        .drop("_chunk", "_from")
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    end = F.col(start) + F.col(copies) - 1
+    return (
+        rows.where(F.col(copies) > 0)
+        .withColumn("_from", F.explode(F.sequence(F.col(start), end, F.lit(COPY_CHUNK).cast("bigint"))))
+        .repartition(n_parts, "_from", start)
+        .withColumn(position, F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + COPY_CHUNK - 1, end))))
+        .drop("_from")
     )
-    return small.unionByName(big)
 
 
 def side_by_side(
@@ -199,8 +185,7 @@ def side_by_side(
 
     def side(copies: str, prefix: str) -> DataFrame:
         rows = unmatched.where(F.col(copies) > 0).select(*[_q(c) for c in [*keys, *values]], F.col(copies))
-        # Positions are fixed once, then read by the in-place and chunked expansions.
-        ranked = ranked_copies(rows, keys, values, copies).checkpoint()
+        ranked = ranked_copies(rows, keys, values, copies)
         expanded = expand_copies(ranked, copies, "start", "pair_no")
         return expanded.select(
             *[_q(k).alias(f"_{prefix}_{k}") for k in keys],

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.operators.diff import ranked_copies
 from tablewise.operators.encode import frequency_codes, sorted_codes, unpivot_values
 from tablewise.operators.features import FeatureSpec
 from tablewise.session import new_output_dir, read_table
@@ -310,9 +311,9 @@ def census_label_rate_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_grid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted distinct training values of each continuous feature, with counts."""
-    from pyspark.sql import Window
+    """Sorted distinct training values of each continuous feature, with counts.
 
+    Values are numbered by range partition, so no task holds a whole column."""
     rows = flagged_rows(spark, data_dir)
     long = rows.select("train_usable", *[F.col(f"`{c}`") for c in CONTINUOUS_GRID_COLUMNS]).unpivot(
         ["train_usable"], CONTINUOUS_GRID_COLUMNS, "column", "value"
@@ -322,8 +323,8 @@ def census_grid_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(F.col("train_usable")).alias("n"))
         .where(F.col("n") > 0)
     )
-    order = Window.partitionBy("column").orderBy("value")
-    return counts.withColumn("position", F.row_number().over(order).cast("int"))
+    numbered = ranked_copies(counts.withColumn("_one", F.lit(1)), ["column"], ["value"], "_one")
+    return numbered.select("column", "value", "n", F.col("start").cast("int").alias("position"))
 
 
 def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
