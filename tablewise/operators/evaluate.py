@@ -51,13 +51,6 @@ def misclassified(scored: DataFrame, label: str = "label", predicted: str = "pre
     return scored.where(~F.col(label).eqNullSafe(F.col(predicted)))
 
 
-def class_columns(vector_col: str, labels: list[str], names: list[str]) -> list[Column]:
-    """One column per class from a probability or raw-prediction vector,
-    each picked by the class's position in ``labels``."""
-    arr = vector_to_array(F.col(vector_col))
-    return [arr[labels.index(lbl)].alias(name) for lbl, name in zip(labels, names)]
-
-
 def class_columns_by_label(vector_col: str, labels: list[str], wanted: dict[str, str]) -> list[Column]:
     """Columns named by ``wanted`` (class label -> column name) from a vector
     whose slots follow ``labels``; each class is chosen by its label text."""

@@ -41,13 +41,6 @@ class FeatureSpec:
             continuous=tuple(c for c in self.continuous if c not in drop),
         )
 
-    def slots(self) -> list[tuple[int, str, str]]:
-        """``(slot, feature, role)`` for every slot of the vector."""
-        roles = [(c, "categorical") for c in self.categorical] + [
-            (c, "continuous") for c in self.continuous
-        ]
-        return [(i, name, role) for i, (name, role) in enumerate(roles)]
-
     @staticmethod
     def from_columns(columns: list[str], label: str, numeric: list[str]) -> FeatureSpec:
         """Roles from a column list: numeric columns are continuous, the rest
