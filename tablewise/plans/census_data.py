@@ -132,13 +132,18 @@ def census_bad_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | N
 def census_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named data checks over the raw lines, one pass-or-fail row per check.
 
-    One pass: lines are grouped by (file, text) with their copy count
-    (combined map-side), each check is evaluated once per distinct line and
-    weighted by its copies, and a single global aggregation sums the five
+    One pass: each line is checked where it is read and counted by its file and
+    digest, so no text is shuffled, and one global aggregation sums the five
     failure counts.
     """
-    grouped = census_lines(spark, data_dir).groupBy("file", "line").agg(F.count(F.lit(1)).alias("n"))
-    checks = census.line_checks(F.col("line"))
+    checked = census_lines(spark, data_dir).select(
+        "file",
+        F.sha2(F.col("line").cast("binary"), 256).alias("digest"),
+        *[check.alias(name) for name, check in census.line_checks(F.col("line")).items()],
+    )
+    # The checks depend on the line alone, so they split no group of equal lines.
+    grouped = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("n"))
+    checks = {name: F.col(name) for name in checked.columns[2:]}
     non_empty = ~checks["empty"]
     n = F.col("n")
 
@@ -341,6 +346,51 @@ def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift(clean: DataFrame) -> DataFrame:
+    """How far each feature's and the label's values moved between the two files.
+
+    For the label and categorical features ``distance`` is half the summed
+    difference of the values' shares; for continuous ones the largest gap
+    between the two running shares. It is NULL for a column that one file
+    leaves empty.
+    """
+    in_file = {"train": F.col("file") == TRAIN_FILE, "test": F.col("file") == TEST_FILE}
+
+    def shares(columns: list[str], rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = (
+            rows.unpivot(["file"], columns, "column", "value")
+            .where(F.col("value").isNotNull())
+            .groupBy("column", "value")
+            .agg(*[F.count_if(here).alias(f"{name}_n") for name, here in in_file.items()])
+        )
+        totals = counts.groupBy("column").agg(*[F.sum(f"{name}_n").alias(f"{name}_rows") for name in in_file])
+        share = [F.try_divide(F.col(f"{name}_n").cast("double"), F.col(f"{name}_rows")) for name in in_file]
+        return totals, counts.join(totals, "column").select("column", "value", (share[0] - share[1]).alias("gap"))
+
+    texts, numbers = [LABEL, *CENSUS_SPEC.categorical], list(CENSUS_SPEC.continuous)
+    quoted = lambda columns: [F.col(f"`{c}`") for c in columns]
+    text_totals, text_gaps = shares(texts, clean.select("file", *quoted(texts)))
+    number_totals, number_gaps = shares(numbers, clean.select("file", *quoted(numbers)))
+    # ``start`` sums the gaps of all smaller values, plus one.
+    running = ranked_copies(number_gaps, ["column"], ["value"], "gap").withColumn("gap", F.col("start") - 1 + F.col("gap"))
+    distances = (
+        text_gaps.groupBy("column")
+        .agg((F.sum(F.abs("gap")) / 2).alias("distance"))
+        .unionByName(running.groupBy("column").agg(F.max(F.abs("gap")).alias("distance")))
+    )
+    names = clean.sparkSession.createDataFrame([(c,) for c in [*texts, *numbers]], "column string")
+    found = names.join(text_totals.unionByName(number_totals), "column", "left").join(distances, "column", "left")
+    rows = [F.coalesce(f"{name}_rows", F.lit(0)).cast("bigint").alias(f"{name}_rows") for name in in_file]
+    return found.select("column", *rows, F.least("distance", F.lit(1.0)).alias("distance")).withColumn(
+        "distance", F.when((F.col("train_rows") > 0) & (F.col("test_rows") > 0), F.col("distance"))
+    )
+
+
+def census_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the test file's values have moved from the training file's."""
+    return drift(clean_rows(spark, data_dir))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _WS = r"[ \t\n\x0B\f\r]"
@@ -482,3 +532,24 @@ CENSUS_UNSEEN_CATEGORIES_SQL = (
     "SELECT \"column\", value, count(*) AS test_rows FROM long WHERE file = 'census.test' "
     "AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.\"column\" = long.\"column\" AND tr.value = long.value) GROUP BY ALL"
 )
+
+_CONTINUOUS = list(CENSUS_SPEC.continuous)
+
+CENSUS_DRIFT_SQL = (
+    f"WITH clean AS MATERIALIZED ({CENSUS_CLEAN_SQL}), long AS ("
+    + " UNION ALL ".join(f"SELECT file, '{c}' AS \"column\", \"{c}\" AS value, NULL AS number FROM clean" for c in _CAT)
+    + " UNION ALL "
+    + " UNION ALL ".join(f"SELECT file, '{c}', CAST(\"{c}\" AS VARCHAR), \"{c}\" FROM clean" for c in _CONTINUOUS)
+    + "), names AS (SELECT DISTINCT \"column\" FROM long), counts AS ("
+    "SELECT \"column\", value, number, count(*) FILTER (WHERE file = 'census.data') AS a,"
+    " count(*) FILTER (WHERE file = 'census.test') AS b FROM long WHERE value IS NOT NULL GROUP BY ALL), "
+    "totals AS (SELECT \"column\", sum(a) AS ta, sum(b) AS tb FROM counts GROUP BY ALL), "
+    "gaps AS (SELECT \"column\", number, ta, tb, a / ta - b / tb AS gap,"
+    " sum(a) OVER w / ta - sum(b) OVER w / tb AS running FROM counts JOIN totals USING (\"column\")"
+    " WINDOW w AS (PARTITION BY \"column\" ORDER BY number)) "
+    "SELECT n.\"column\", CAST(coalesce(any_value(ta), 0) AS BIGINT) AS train_rows,"
+    " CAST(coalesce(any_value(tb), 0) AS BIGINT) AS test_rows,"
+    " CASE WHEN any_value(ta) > 0 AND any_value(tb) > 0 THEN"
+    " CASE WHEN count(number) > 0 THEN max(abs(running)) ELSE sum(abs(gap)) / 2 END END AS distance"
+    " FROM names n LEFT JOIN gaps g USING (\"column\") GROUP BY ALL"
+)

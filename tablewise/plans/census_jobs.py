@@ -30,6 +30,7 @@ from tablewise.operators.evaluate import (
     confusion_matrix,
     misclassified,
 )
+from tablewise.operators.split import BUCKETS, row_bucket
 from tablewise.plans import census_model as cm
 from tablewise.plans.census_data import CENSUS_SPEC, PreparedCensus, prepare_census
 from tablewise.session import materialize, new_output_dir
@@ -203,6 +204,49 @@ def run_census_surrogate_job(spark: SparkSession, input_dir: str, output_dir: st
     return fidelity
 
 
+MODELS = {"boosted": cm.census_boosted, "forest": cm.census_forest, "tree": cm.census_tree}
+HELD_OUT = 0.2
+
+
+def run_census_model_choice(spark: SparkSession, input_dir: str, output_dir: str, seed: int = cm.SEED) -> DataFrame:
+    """Fit all census models on the same rows, rank them on held-out training
+    rows and report each on the test file.
+
+    The winner is refitted on all usable training rows and saved, with its
+    encoders and label decoder, as ``<output_dir>/winner``.
+    """
+    data = prepare_census(spark, input_dir, output_dir)
+    held_out = row_bucket(seed, ["line_id"]) < int(HELD_OUT * BUCKETS)
+    judged = data.train.where(held_out).unionByName(data.test)
+    in_test = F.col("file") == TEST_FILE
+    high, predicted_high = F.col(LABEL) == LABEL_HIGH, F.col("predicted_label") == LABEL_HIGH
+    counts: dict = {}
+
+    def judge(model: str) -> None:
+        fitted = cm.fit_classifier(data.train.where(~held_out), MODELS[model](seed))
+        counts[model] = fitted.score(judged).agg(
+            F.avg(F.when(~in_test, (high == predicted_high).cast("double"))).alias("choice_accuracy"),
+            F.count_if(in_test).alias("test_rows"),
+            F.count_if(in_test & high & predicted_high).alias("true_high"),
+            F.count_if(in_test & ~high & predicted_high).alias("false_high"),
+            F.count_if(in_test & ~high & ~predicted_high).alias("true_low"),
+            F.count_if(in_test & high & ~predicted_high).alias("false_low"),
+        ).first()
+
+    _concurrently(*[functools.partial(judge, model) for model in MODELS])
+    ranked = sorted(MODELS, key=lambda model: (-(counts[model].choice_accuracy or 0.0), model))
+    winner = cm.fit_classifier(data.train, MODELS[ranked[0]](seed))
+    winner.scoring_model().write().save(f"{output_dir}/winner")
+    rows = [(model, counts[model].choice_accuracy, rank, *counts[model][1:]) for rank, model in enumerate(ranked, 1)]
+    report = spark.createDataFrame(
+        rows,
+        "model string, choice_accuracy double, rank int, test_rows bigint, "
+        "true_high bigint, false_high bigint, true_low bigint, false_low bigint",
+    )
+    right = (F.col("true_high") + F.col("true_low")).cast("double")
+    return report.withColumn("test_accuracy", F.try_divide(right, F.col("test_rows").cast("double")))
+
+
 # ------------------------------------------------------------- query forms
 
 
@@ -216,6 +260,11 @@ def census_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_census_forest_job(spark, data_dir, new_output_dir(spark, "census-forest-job"))
 
 
+def census_model_choice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree, forest and boosted trees compared; the best one refitted and saved."""
+    return run_census_model_choice(spark, data_dir, new_output_dir(spark, "census-model-choice"))
+
+
 def census_surrogate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How faithfully a depth-5 tree reproduces the census forest."""
     return run_census_surrogate_job(spark, data_dir, new_output_dir(spark, "census-surrogate-job"))
@@ -291,6 +340,16 @@ def census_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.partial_dependence(spark, fitted, [nodes], data.train, data.test, rows_dir=f"{out}/per_row_scores")
 
 
+def census_forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's mean predicted probability of >50K with age, education or
+    marital-status forced to each of its training values."""
+    out = new_output_dir(spark, "census-forest-partial-dependence")
+    data = prepare_census(spark, data_dir, out)
+    forest = cm.fit_census_forest(data.train)
+    nodes = cm.node_table(spark, forest, f"{out}/model")
+    return cm.partial_dependence(spark, forest, nodes, data.train, data.test)
+
+
 def census_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every census forest tree as a readable rule, with the
     usable test rows reaching it and the share of them it predicts correctly."""

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,11 @@ def census_forest(seed: int = SEED) -> RandomForestClassifier:
     )
 
 
+def census_boosted(seed: int = SEED) -> GBTClassifier:
+    """Boosted census trees: 10 rounds over the same feature vector."""
+    return GBTClassifier(labelCol=LABEL_CODE, featuresCol="features", maxIter=10, maxBins=42, seed=seed)
+
+
 @dataclass
 class FittedClassifier:
     """A fitted census classifier with the stages needed to score and explain it."""
@@ -275,8 +280,11 @@ def partial_dependence(
     Exact, but without scoring rows x values: test rows are scored once per
     *cell* of values the model can distinguish (bounded by the number of
     splits on the feature), and every training value inherits its cell's
-    mean. Optionally the per-row cell scores are written to ``rows_dir``.
+    mean. Rows alike in all other features are scored once and weigh as many;
+    only where the per-row cell scores are wanted, written to ``rows_dir``, is
+    every row scored by itself.
     """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slots = {s.name: s for s in fitted.slots}
     high = fitted.labels.index(LABEL_HIGH)
     # Categories are coded once per test row; the forced values are then
@@ -296,9 +304,15 @@ def partial_dependence(
                 for c, v in reps
             ]
         )
-        exploded = indexed.select(
-            "line_id", *[F.col(f"`{c}`") for c in inputs if c != target], F.explode(options).alias("o")
-        ).select("*", F.col("o.v").alias(target), F.col("o.cell").alias("cell"), F.lit(f).alias("pd_feature"))
+        others = [F.col(f"`{c}`") for c in inputs if c != target]
+        if rows_dir is None:
+            # A stated number of partitions stays, however few rows are left to score.
+            rows = indexed.groupBy(*others).agg(F.count(F.lit(1)).alias("copies")).repartition(partitions, *others)
+        else:
+            rows = indexed.select("line_id", *others, F.lit(1).alias("copies"))
+        exploded = rows.select("*", F.explode(options).alias("o")).select(
+            "*", F.col("o.v").alias(target), F.col("o.cell").alias("cell"), F.lit(f).alias("pd_feature")
+        )
         per_feature_scores.append(exploded.drop("o"))
         # Values as text; continuous values are whole numbers (ages).
         value_text = F.col("raw") if is_cat else F.col("raw").cast("bigint").cast("string")
@@ -315,7 +329,8 @@ def partial_dependence(
     for other in per_feature_scores[1:]:
         combined = combined.unionByName(other)
     scored = fitted.classifier.transform(fitted.assembler.transform(combined)).select(
-        "line_id",
+        *(["line_id"] if rows_dir is not None else []),
+        "copies",
         F.col("pd_feature").alias("feature"),
         "cell",
         vector_to_array("probability")[high].alias("score"),
@@ -325,12 +340,12 @@ def partial_dependence(
         grid = grid.unionByName(g)
     if rows_dir is not None:
         # Per-row scores by cell, plus the value-to-cell table to read them by value.
-        scored.write.mode("errorifexists").parquet(f"{rows_dir}/scores")
+        scored.drop("copies").write.mode("errorifexists").parquet(f"{rows_dir}/scores")
         grid.write.mode("errorifexists").parquet(f"{rows_dir}/value_cells")
-        scored = spark.read.parquet(f"{rows_dir}/scores")
+        scored = spark.read.parquet(f"{rows_dir}/scores").withColumn("copies", F.lit(1))
     # Every cell is scored on every test row, so its row count is n_rows.
     means = scored.groupBy("feature", "cell").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score")
+        F.sum("copies").alias("n_rows"), (F.sum(F.col("copies") * F.col("score")) / F.sum("copies")).alias("mean_score")
     )
     return grid.join(means, ["feature", "cell"], "left").select(
         "feature",

@@ -10,7 +10,9 @@ holding a large share of all rows does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import diff
@@ -151,6 +153,54 @@ def recon_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def break_reasons(differing: DataFrame, columns: list[str]) -> DataFrame:
+    """Each differing row of a multiset diff with its side, unmatched copies and
+    the reason for the break.
+
+    The reason is 'copies' when only the number of copies differs, the name of
+    the one column in which some unmatched row of the other side differs,
+    'several' when that holds for two or more columns, else 'none'. Rows are
+    grouped by all columns but one instead of being paired with each other.
+    """
+    more_left = F.col(diff.LEFT_COUNT) > F.col(diff.RIGHT_COUNT)
+    named = differing
+    for c in columns:
+        others = [x for x in columns if x != c]
+        met = (
+            differing.groupBy(*[F.col(x).alias(f"_{x}") for x in others])
+            .agg(F.min(more_left).alias("_all_left"), F.max(more_left).alias("_any_left"))
+            .where("_any_left and not _all_left")
+            .select(*[f"_{x}" for x in others], F.lit(c).alias(f"_by_{c}"))
+        )
+        same = functools.reduce(Column.__and__, [F.col(x).eqNullSafe(F.col(f"_{x}")) for x in others])
+        named = named.join(met, same, "left").drop(*[f"_{x}" for x in others])
+    found = F.array_compact(F.array(*[f"_by_{c}" for c in columns]))
+    return named.select(
+        *columns,
+        F.when(more_left, "left").otherwise("right").alias("side"),
+        F.when((F.col(diff.LEFT_COUNT) > 0) & (F.col(diff.RIGHT_COUNT) > 0), "copies")
+        .when(F.size(found) == 0, "none")
+        .when(F.size(found) == 1, F.get(found, F.lit(0)))
+        .otherwise("several")
+        .alias("reason"),
+        F.abs(F.col(diff.LEFT_COUNT) - F.col(diff.RIGHT_COUNT)).alias("copies"),
+    )
+
+
+def run_recon_break_reasons_job(spark: SparkSession, left: DataFrame, right: DataFrame, output_dir: str) -> DataFrame:
+    """Write every unmatched posting row with its side and reason under
+    ``output_dir``; return the unmatched rows per side and reason."""
+    differing = materialize(diff.table_diff(left, right, RECON_COLUMNS), f"{output_dir}/diff")
+    reasons = materialize(break_reasons(differing, RECON_COLUMNS), f"{output_dir}/unmatched")
+    return reasons.groupBy("side", "reason").agg(F.sum("copies").cast("bigint").alias("n_rows"))
+
+
+def recon_break_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the posting snapshots differ: unmatched rows by side and reason."""
+    left, right = _recon(spark, data_dir)
+    return run_recon_break_reasons_job(spark, left, right, new_output_dir(spark, "recon-break-reasons"))
+
+
 # ------------------------------------------------------------ text exports
 
 
@@ -204,6 +254,39 @@ def text_side_by_side_preview(spark: SparkSession, data_dir: str, n: int = 10) -
     )
 
 
+def diff_text_folders(spark: SparkSession, left_dir: str, right_dir: str, output_dir: str) -> DataFrame:
+    """Compare two folders of raw text files, file by file.
+
+    A file is a subfolder ``file_name=<name>`` of one or more text parts; its
+    lines end at line feeds only and are compared exactly, in any order, repeats
+    counted. Unmatched lines are written with their file and both counts under
+    ``output_dir``. A file without lines counts as absent.
+    """
+
+    def lines(folder: str) -> DataFrame:
+        return spark.read.schema("line string, file_name string").text(folder, lineSep="\n")
+
+    counts = materialize(diff.multiset_counts(lines(left_dir), lines(right_dir), ["file_name", "line"]), f"{output_dir}/counts")
+    differing = counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
+    surplus = F.col(diff.LEFT_COUNT) - F.col(diff.RIGHT_COUNT)
+    differing.select(
+        "file_name", "line", F.when(surplus > 0, "left").otherwise("right").alias("side"), F.abs(surplus).alias("copies")
+    ).write.parquet(f"{output_dir}/unmatched")
+    per_file = counts.groupBy("file_name").agg(
+        F.sum(diff.LEFT_COUNT).cast("bigint").alias("left_lines"),
+        F.sum(diff.RIGHT_COUNT).cast("bigint").alias("right_lines"),
+        F.sum(F.greatest(surplus, F.lit(0))).cast("bigint").alias("left_unmatched"),
+        F.sum(F.greatest(-surplus, F.lit(0))).cast("bigint").alias("right_unmatched"),
+    )
+    status = (
+        F.when(F.col("right_lines") == 0, "left_only")
+        .when(F.col("left_lines") == 0, "right_only")
+        .when(F.col("left_unmatched") + F.col("right_unmatched") == 0, "equal")
+        .otherwise("differs")
+    )
+    return per_file.withColumn("status", status)
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _RECON_COUNTS = """
@@ -270,6 +353,22 @@ SELECT g.side, g.key1, CAST(g.approx_rows AS BIGINT) AS approx_rows FROM g JOIN
 WHERE g.approx_rows >= n.total * {HOT_KEY_SHARE}
 """
 
+_SAME_BUT = {
+    c: " AND ".join(f"o.{x} IS NOT DISTINCT FROM u.{x}" for x in RECON_COLUMNS if x != c) for c in RECON_COLUMNS
+}
+
+RECON_BREAK_REASONS_JOB_SQL = _RECON_COUNTS + f""",
+u AS MATERIALIZED (SELECT *, left_count > right_count AS more_left FROM c WHERE left_count <> right_count),
+named AS (SELECT u.*, list_filter([{", ".join(
+    f"CASE WHEN EXISTS (SELECT 1 FROM u o WHERE o.more_left <> u.more_left AND {same}) THEN '{c}' END"
+    for c, same in _SAME_BUT.items())}], lambda x: x IS NOT NULL) AS found FROM u)
+SELECT CASE WHEN more_left THEN 'left' ELSE 'right' END AS side,
+       CASE WHEN left_count > 0 AND right_count > 0 THEN 'copies' WHEN len(found) = 0 THEN 'none'
+            WHEN len(found) = 1 THEN found[1] ELSE 'several' END AS reason,
+       CAST(sum(abs(left_count - right_count)) AS BIGINT) AS n_rows
+FROM named GROUP BY ALL
+"""
+
 _TEXT_COUNTS = """
 WITH t AS (SELECT "values", 1 AS l, 0 AS r FROM text_left UNION ALL SELECT "values", 0, 1 FROM text_right),
 c AS (SELECT "values", CAST(sum(l) AS BIGINT) AS left_count, CAST(sum(r) AS BIGINT) AS right_count

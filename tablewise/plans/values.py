@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.diff import expand_copies
 from tablewise.session import materialize, new_output_dir, read_table
-from tablewise.sources.files import create_table
+from tablewise.sources.files import append_rows, create_table, drop_table, truncate_table
 
 INT_MAX = 2_147_483_647
 VALUES_SCHEMA = "id BIGINT, value INT"
@@ -146,6 +146,51 @@ def add_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_add_one_job(spark, values, checks, table, location, out)
 
 
+def run_value_test_cycle(spark: SparkSession, values: DataFrame, checks: DataFrame, table: str, output_dir: str) -> DataFrame:
+    """Create ``table``, fill it, add one to its values, check them, empty it and drop it.
+
+    Returns the table's state after each stage. The expectations and their
+    report stay under ``output_dir``; the table is dropped also when a stage
+    fails. ``table`` must not exist yet.
+    """
+    if spark.catalog.tableExists(table):
+        raise ValueError(f"table {table} exists already")
+    stages: list[tuple] = []
+
+    def measure(stage: str) -> None:
+        exists = spark.catalog.tableExists(table)
+        state = (None, None)
+        if exists:
+            total = F.coalesce(F.sum(F.col("value").cast("bigint")), F.lit(0).cast("bigint"))
+            state = tuple(spark.table(table).agg(F.count(F.lit(1)), total).first())
+        stages.append((len(stages) + 1, stage, exists, *state))
+
+    try:
+        create_table(spark, table, VALUES_SCHEMA)
+        measure("created")
+        append_rows(values.select("id", "value"), table)
+        measure("filled")
+        # A table cannot be read and overwritten at once.
+        updated = materialize(add_one(spark.table(table)), f"{output_dir}/updated")
+        updated.write.insertInto(table, overwrite=True)
+        measure("updated")
+        assertions = materialize(expectations(checks, spark.table(table)), f"{output_dir}/expectations")
+        check_report(assertions).write.parquet(f"{output_dir}/check_report")
+        truncate_table(spark, table)
+        measure("emptied")
+    finally:
+        drop_table(spark, table)
+    measure("dropped")
+    return spark.createDataFrame(stages, "position int, stage string, table_exists boolean, n_rows bigint, value_sum bigint")
+
+
+def value_test_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The add-one test cycle on a table of its own, stage by stage."""
+    table, _, out = _job_dirs(spark)
+    values = read_table(spark, data_dir, "test_values")
+    return run_value_test_cycle(spark, values, read_table(spark, data_dir, "value_checks"), table, out)
+
+
 def value_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written expectation compared with the updated values."""
     updated = add_one(read_table(spark, data_dir, "test_values").select("id", "value"))
@@ -207,3 +252,14 @@ SELECT id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT value) AS BIG
        bool_or(value IS NULL) AS has_null_value
 FROM test_values WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
+
+VALUE_TEST_CYCLE_JOB_SQL = f"""
+WITH filled AS (SELECT count(*) AS n, coalesce(sum(value), 0) AS total FROM test_values),
+updated AS (SELECT count(*) AS n, coalesce(sum(value), 0) AS total FROM ({_UPDATED}))
+SELECT CAST(position AS INTEGER) AS position, stage, table_exists, CAST(n AS BIGINT) AS n_rows, CAST(total AS BIGINT) AS value_sum
+FROM (SELECT 1 AS position, 'created' AS stage, true AS table_exists, 0 AS n, 0 AS total
+  UNION ALL SELECT 2, 'filled', true, n, total FROM filled
+  UNION ALL SELECT 3, 'updated', true, n, total FROM updated
+  UNION ALL SELECT 4, 'emptied', true, 0, 0
+  UNION ALL SELECT 5, 'dropped', false, NULL, NULL)
+"""
