@@ -38,6 +38,18 @@ def census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_lines").select("line_id", "file", "line")
 
 
+def store_census_files(spark: SparkSession, train_path: str, test_path: str, data_dir: str) -> None:
+    """Store the two raw census files as the ``census_lines`` table of ``data_dir``.
+
+    Every line gets an id that is unique and rises in file order; the ids are
+    written once, so all later jobs see the same.
+    """
+    files = {TRAIN_FILE: train_path, TEST_FILE: test_path}
+    parts = [spark.read.text(path).select(F.lit(name).alias("file"), F.col("value").alias("line")) for name, path in files.items()]
+    lines = parts[0].unionByName(parts[1]).select(F.monotonically_increasing_id().alias("line_id"), "file", "line")
+    lines.write.parquet(f"{data_dir.rstrip('/')}/census_lines.parquet")
+
+
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.clean_lines(census_lines(spark, data_dir))
 

@@ -32,7 +32,7 @@ from tablewise.operators.evaluate import (
 )
 from tablewise.operators.split import BUCKETS, row_bucket
 from tablewise.plans import census_model as cm
-from tablewise.plans.census_data import CENSUS_SPEC, PreparedCensus, prepare_census
+from tablewise.plans.census_data import CENSUS_SPEC, PreparedCensus, prepare_census, store_census_files
 from tablewise.session import materialize, new_output_dir
 from tablewise.sources.census import KNOWN_LABELS, LABEL, LABEL_HIGH, LABEL_LOW, TEST_FILE
 
@@ -384,11 +384,16 @@ def census_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Census classification jobs")
     parser.add_argument("job", choices=["tree", "forest", "surrogate"])
-    parser.add_argument("--input", required=True, help="folder holding census_lines.parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder holding census_lines.parquet")
+    source.add_argument("--files", nargs=2, metavar=("TRAIN", "TEST"), help="the two raw census files")
     parser.add_argument("--output", required=True, help="folder for the job's results")
     parser.add_argument("--seed", type=int, default=cm.SEED)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"census-{args.job}-job").getOrCreate()
+    if args.files:
+        args.input = f"{args.output}/input"
+        store_census_files(spark, *args.files, args.input)
     runner = {"tree": run_census_tree_job, "forest": run_census_forest_job, "surrogate": run_census_surrogate_job}
     runner[args.job](spark, args.input, args.output, args.seed)
 
