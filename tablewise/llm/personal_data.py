@@ -42,23 +42,18 @@ LABELERS = ("form", "gazetteer", "context", "variety")
 ROUNDS = 25
 ACCEPT = 0.9
 PREVIOUS_WORDS = 256
+# Elements of an array that are folded at once.
+BLOCK = 256
 
 
-# All kinds in one pattern, digits counted in it, so that a match of one kind
-# that fails its check cannot hide one of another.
-ANY_KIND = "|".join(
-    [PATTERNS["email"], PATTERNS["ip"], r"\+[0-9](?:[\x20().-]*+[0-9]){9,14}+(?![\x20().-]*+[0-9])", PATTERNS["card"], PATTERNS["secret"]]
-)
-
-
-def _hits(text: Column, pattern: str, kind: Callable[[Column], Column]) -> Column:
-    """The pattern's matches with the length of text before each and its surroundings."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
+def _hits(text: Column, kind: str, length: Callable[[Column], Column] = F.length) -> Column:
+    """The kind's matches with the ``length`` of text before each and its surroundings."""
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    pieces = F.split(text, PATTERNS[kind], -1)
     hit = lambda value, i: F.struct(
-        kind(value).alias("kind"),
+        F.lit(kind).alias("kind"),
         i.alias("place"),
-        F.length(F.get(pieces, i)).alias("gap"),
+        length(F.get(pieces, i)).alias("gap"),
         F.length(value).alias("size"),
         value.alias("value"),
         F.right(F.get(pieces, i), F.lit(32)).alias("before"),
@@ -164,16 +159,15 @@ def train(hits: DataFrame) -> dict[str, float]:
     return weights | {"prior": prior}
 
 
-def accepted(hit: Column, weights: dict[str, float]) -> Column:
+def accepted(hit: Column, weights: Column) -> Column:
     """Whether a match counts as personal data: it passes its check or the classifier says so."""
-    table = _literal_map(weights)
-    odds = F.aggregate(features(hit), F.lit(weights["prior"]), lambda a, f: a + F.coalesce(F.try_element_at(table, f), F.lit(0.0)))
+    odds = F.aggregate(features(hit), F.element_at(weights, F.lit("prior")), lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
     return is_base(hit) | (odds >= math.log(ACCEPT / (1 - ACCEPT)))
 
 
 def _with_hits(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = F.flatten(F.array_compact(F.array(*(_hits(text, PATTERNS[kind], lambda _, kind=kind: F.lit(kind)) for kind in KINDS))))
+    found = F.flatten(F.array_compact(F.array(*(_hits(text, kind) for kind in KINDS))))
     return materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), found.alias("hits")),
         new_output_dir(docs.sparkSession, "personal-data"),
@@ -191,7 +185,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     found = _with_hits(docs)
     hits = found.select("row", F.explode("hits").alias("hit"))
-    weights = train(hits)
+    weights = _literal_map(train(hits))
     reached = F.sum(F.col("hit.gap") + F.col("hit.size")).over(Window.partitionBy("row", "hit.kind").orderBy("hit.place"))
     placed = hits.withColumn("end", reached).where(accepted(F.col("hit"), weights))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("hit.kind")).cast("int")
@@ -206,24 +200,63 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     return found.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before_each(values: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """For each element the fold, from 0, of all elements before it.
+
+    Whole blocks are folded once, so that long arrays take no quadratic time.
+    """
+    folded = lambda part: F.aggregate(part, F.lit(0), fold)
+    part = lambda v, block, size: F.slice(v, block * BLOCK + 1, size)
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda b: folded(part(v, b, F.lit(BLOCK))))
+
+    def before(v: Column, whole: Column, i: Column) -> Column:
+        block = F.floor(i / BLOCK).cast("int")
+        return folded(F.concat(F.slice(whole, F.lit(1), block), part(v, block, i % BLOCK)))
+
+    return _with(values, lambda v: _with(blocks(v), lambda whole: F.transform(v, lambda _, i: before(v, whole, i))))
+
+
+def _accepted_bytes(text: Column, kind: str, weights: Column) -> Column:
+    """Start, negative size, end (in bytes) and kind of the kind's matches that count as personal data."""
+
+    def spans(hits: Column) -> Column:
+        starts = _before_each(F.transform(hits, lambda h: h["gap"] + h["size"]), lambda a, b: a + b)
+        span = lambda start, h: F.struct(
+            start.alias("start"), (-h["size"]).alias("shorter"), (start + h["size"]).alias("end"), h["kind"].alias("kind")
+        )
+        placed = lambda at: F.transform(hits, lambda h, i: F.when(accepted(h, weights), span(F.get(at, i) + h["gap"], h)))
+        return F.array_compact(_with(starts, placed))
+
+    return _with(_hits(text, kind, F.octet_length), lambda hits: F.when(hits.isNotNull(), spans(hits)))
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind, as in ``<email>``.
 
+    Each kind is searched on its own, so that no match hides one of another
+    kind. Overlapping matches are masked as one, named after the first and longest.
     All other columns and NULL texts stay as they are.
     """
-    weights = train(_with_hits(docs).select(F.explode("hits").alias("hit")))
-    kind = lambda value: (
-        F.when(value.contains("@"), "email")
-        .when(value.startswith("+"), "phone")
-        .when(value.contains("."), "ip")
-        .when(value.rlike("[A-Za-z_]"), "secret")
-        .otherwise("card")
-    )
+    weights = _literal_map(train(_with_hits(docs).select(F.explode("hits").alias("hit"))))
     text = F.col("text")
-    pieces = F.split(text, ANY_KIND, -1)
-    shown = lambda h: F.when(accepted(h, weights), F.concat(F.lit("<"), h["kind"], F.lit(">"))).otherwise(h["value"])
-    masked = F.transform(_hits(text, ANY_KIND, kind), lambda h: F.concat(F.get(pieces, h["place"]), shown(h)))
-    return docs.withColumn("text", F.coalesce(F.concat(F.array_join(masked, ""), F.element_at(pieces, -1)), text))
+
+    def masked(spans: Column, data: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+        shown = lambda s, done: F.when(
+            s["start"] >= done, F.concat(F.substring(data, done + 1, s["start"] - done).cast("string"), F.lit("<"), s["kind"], F.lit(">"))
+        ).otherwise("")
+        pieces = _with(_before_each(ends, lambda a, b: F.greatest(a, b)), lambda done: F.transform(spans, lambda s, i: shown(s, F.get(done, i))))
+        rest = F.substring(data, F.array_max(ends) + 1, F.octet_length(data)).cast("string")
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    found = F.array_sort(F.flatten(F.array_compact(F.array(*(_accepted_bytes(text, kind, weights) for kind in KINDS)))))
+    result = _with(found, lambda spans: F.when(F.size(spans) > 0, _with(text.cast("binary"), lambda data: masked(spans, data))))
+    return docs.withColumn("text", F.coalesce(result, text))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,19 @@ def test_personal_data_equals_plain_patterns(docs_of):
     assert masked[0] is None and masked[9].endswith("<email>") and "<phone>" in masked[2] and "4111 1111 1111 1112" in masked[4]
 
 
+def test_no_match_hides_personal_data_of_another_kind_from_the_mask(docs_of):
+    # Invented secrets, addresses and log lines; the card number is a well-known test number.
+    secret = "9f8e7d6c5b4a" * 3
+    texts = [
+        f'token = "{secret}"', "12:30:05 192.168.1.7 GET /", "é 7-10.0.0.1 ü", "call +4111111111111111 x",
+        " ".join(f"é{i} 10.0.{i % 256}.1" for i in range(700)), *(f'key = "{i}a{secret}"' for i in range(20)),
+    ]
+    masked = [r.text for r in personal_data.mask_personal_data(docs_of(texts)).orderBy("doc_id").collect()]
+    assert masked[:4] == ['token = "<secret>"', "12:30:05 <ip> GET /", "é 7-<ip> ü", "call <phone> x"]
+    assert masked[4] == " ".join(f"é{i} <ip>" for i in range(700))
+    assert set(masked[5:]) == {'key = "<secret>"'}
+
+
 def test_leaks_are_found_with_edits_and_only_there(spark, docs_of):
     items = [prose(100 + i, 15 + i, 3000) for i in range(40)]
     bench = spark.createDataFrame([*enumerate(items), (98, None), (99, "too short")], "item_id long, text string")
