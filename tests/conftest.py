@@ -6,15 +6,12 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from data_folders import data_root
 
 
 @pytest.fixture(scope="session")

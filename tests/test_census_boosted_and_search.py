@@ -13,7 +13,7 @@ from tablewise.plans.census_data import prepare_census
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
+    from data_folders import data_root
 
     return f"{data_root()}/sf0.01"
 

@@ -17,7 +17,7 @@ from tablewise.session import new_output_dir
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
+    from data_folders import data_root
 
     return f"{data_root()}/sf0.01"
 

@@ -10,7 +10,7 @@ from tablewise.plans import census_data
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
+    from data_folders import data_root
 
     return f"{data_root()}/sf0.1"
 

@@ -18,7 +18,7 @@ from tablewise.streaming.batches import BatchLog
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
+    from data_folders import data_root
 
     return f"{data_root()}/sf0.01"
 
