@@ -106,6 +106,8 @@ def node_rows(nodes: list[dict], slots: list[VectorSlot], class_labels: list[str
             "impurity": float(n["impurity"]),
             "prediction": class_labels[int(n["prediction"])],
             "train_rows": int(n["rawCount"]),
+            "class_rows": [int(x) for x in n["impurityStats"]],
+            "unseen_left": False,
         }
         if not is_leaf:
             slot = slots[n["feature_index"]]
@@ -122,6 +124,8 @@ def node_rows(nodes: list[dict], slots: list[VectorSlot], class_labels: list[str
                 row["split_type"] = "categorical"
                 row["left_values"] = [text(c) for c in left]
                 row["right_values"] = [text(c) for c in right]
+                # The learner lists the smaller side; any other value takes the other one.
+                row["unseen_left"] = len(left) > k // 2
             else:
                 row["split_type"] = "continuous"
                 row["threshold"] = float(n["left_or_threshold"][0])
@@ -141,8 +145,10 @@ def _condition(node: dict, go_left: bool) -> str:
     if node["split_type"] == "continuous":
         op = "<=" if go_left else ">"
         return f"{node['feature']} {op} {node['threshold']:.15g}"
-    values = node["left_values"] if go_left else node["right_values"]
-    return f"{node['feature']} in ({', '.join(values)})"
+    # A value unseen in training meets the condition of the side it is sent to.
+    listed = node["right_values"] if node["unseen_left"] else node["left_values"]
+    op = "not in" if go_left == node["unseen_left"] else "in"
+    return f"{node['feature']} {op} ({', '.join(listed)})"
 
 
 def leaf_rules(rows: list[dict]) -> list[dict]:
@@ -174,7 +180,7 @@ def leaf_rules(rows: list[dict]) -> list[dict]:
 def tree_json(rows: list[dict]) -> str:
     """The tree as one nested JSON object; children under 'left'/'right'."""
     by_id = {r["node_id"]: r for r in rows}
-    hidden = {"parent_id", "left_child", "right_child"}
+    hidden = {"parent_id", "left_child", "right_child", "class_rows", "unseen_left"}
 
     def build(nid: int) -> dict:
         node = by_id[nid]

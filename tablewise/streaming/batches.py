@@ -1,26 +1,20 @@
-"""Exactly-once building blocks for Structured Streaming jobs.
-
-Stateless jobs write through Spark's file sink, whose metadata log already
-makes appends exactly-once. Jobs that keep per-batch partial results use
-``foreachBatch`` with a ``BatchLog``: every attempt of a micro-batch appends
-its rows tagged with ``(batch, attempt)`` and then appends a commit record;
-readers keep one committed attempt per batch. A batch replayed after a stop
-(Spark re-runs the last uncommitted batch with the same offsets) therefore
-never counts twice, and nothing written is ever deleted or overwritten.
+"""Building blocks for Structured Streaming jobs that resume after a stop.
+
+Spark's checkpoint decides which micro-batches are done; the last one may run again
+after a stop, over the same input. Stateless jobs write through the file sink, which
+appends exactly once. Other jobs append each batch's result under its batch number,
+as rows that are distinct within the batch: a batch that ran twice left the same rows
+twice, and reading them as a set counts them once. Nothing written is deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "_batch"
-ATTEMPT = "_attempt"
 
 
 def stored_table(data_dir: str, name: str) -> str:
@@ -55,58 +49,26 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: li
     run_available(writer, checkpoint)
 
 
-class BatchLog:
-    """Append-only per-batch results with commit records (see module doc)."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.data = f"{self.root}/data"
-        self.commits = f"{self.root}/commits"
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        attempt = uuid.uuid4().hex
-        tagged = df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(ATTEMPT, F.lit(attempt))
-        # Partitioned by batch, so reading one batch prunes all others.
-        tagged.write.mode("append").partitionBy(BATCH).parquet(self.data)
-        spark.createDataFrame([(batch_id, attempt)], f"{BATCH} bigint, {ATTEMPT} string").write.mode(
-            "append"
-        ).parquet(self.commits)
-
-    def committed(self, spark: SparkSession) -> DataFrame:
-        """One committed attempt per batch: ``(_batch, _attempt)``."""
-        try:
-            commits = spark.read.parquet(self.commits)
-        except AnalysisException:
-            return spark.createDataFrame([], f"{BATCH} bigint, {ATTEMPT} string")
-        return commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-
-    def read(self, spark: SparkSession, schema: str, batch_ids: list[int] | None = None) -> DataFrame:
-        """Rows of every committed batch (each batch once), with ``_batch``.
-
-        ``schema`` is the DDL of the rows as written; ``batch_ids`` optionally
-        restricts the result to those batches (their folders alone are read).
-        """
-        commits = self.committed(spark)
-        full = f"{schema}, {ATTEMPT} string, {BATCH} bigint"
-        try:
-            data = spark.read.schema(full).parquet(self.data)
-        except AnalysisException:
-            data = spark.createDataFrame([], full)
-        if batch_ids is not None:
-            data = data.where(F.col(BATCH).isin(*batch_ids))
-            commits = commits.where(F.col(BATCH).isin(*batch_ids))
-        return data.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The newest committed batch before ``batch_id`` (None if there is none)."""
-        row = self.committed(spark).where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()
-        return None if row is None else row[0]
-
-    def sink(self, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function writing ``transform(batch, id)`` to the log."""
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.write(transform(batch, batch_id), batch_id)
-
-        return process
+def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Append the result of one micro-batch; its rows must be distinct."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(path)
+
+
+def batch_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches, each batch once, with their ``_batch``.
+
+    ``schema`` is the DDL of the rows as written. A filter on ``_batch`` reads the
+    folders of those batches alone.
+    """
+    full = f"{schema}, {BATCH} bigint"
+    try:
+        return spark.read.schema(full).parquet(path).distinct()
+    except AnalysisException:  # no batch has run yet
+        return spark.createDataFrame([], full)
+
+
+def latest_batch(rows: DataFrame, before: int | None = None) -> DataFrame:
+    """The rows of the newest batch, or of the newest one before a given batch."""
+    earlier = rows if before is None else rows.where(F.col(BATCH) < before)
+    newest = earlier.agg(F.max(BATCH)).first()[0]
+    return rows.where(F.col(BATCH) == (-1 if newest is None else newest)).drop(BATCH)

@@ -4,15 +4,15 @@ Parquet files in a folder.
 Every job runs with ``trigger(availableNow=True)`` from a checkpoint folder:
 a rerun after a stop resumes at the first unprocessed file and the final
 result equals the batch job over the same rows. Stateless jobs append
-through Spark's exactly-once file sink; comparison and evaluation jobs keep
-per-batch partial aggregates in a ``BatchLog`` (pre-aggregated per batch, so
-a repeated line or hot key costs one row per batch) and finish with one
-aggregation over the partials.
+through Spark's exactly-once file sink; comparison and evaluation jobs append
+per-batch partial aggregates (so a repeated line or hot key costs one row per
+batch) and finish with one aggregation over the partials. Progress by event time
+is kept in Spark's state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import diff
@@ -22,7 +22,16 @@ from tablewise.plans.census_data import CENSUS_SPEC, prepare_census
 from tablewise.session import new_output_dir, read_table
 from tablewise.sources import census
 from tablewise.sources.census import TEST_FILE
-from tablewise.streaming.batches import BatchLog, append_files, run_available, stored_table, table_stream
+from tablewise.streaming.batches import (
+    BATCH,
+    append_batch,
+    append_files,
+    batch_rows,
+    latest_batch,
+    run_available,
+    stored_table,
+    table_stream,
+)
 
 CENSUS_LINES_SCHEMA = "line_id bigint, file string, line string"
 
@@ -97,28 +106,23 @@ def run_stream_diff(
     """Compare rows arriving in ``source_dir`` (right side) with the
     ``reference`` table (left side) as multisets of ``columns``.
 
-    The result is a view over the committed batch partials. ``result_view``
+    The result is a view over the counts of all batches. ``result_view``
     also registers it under that name for SQL, anew with every batch, so the
     view advances with the stream.
     """
-    log = BatchLog(f"{output_dir}/right_counts")
+    counts_dir = f"{output_dir}/right_counts"
     stream = table_stream(spark, source_dir, _schema(spark, row_ddl), max_files).select(*columns)
 
-    def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-
     def current() -> DataFrame:
-        partials = log.read(spark, f"{row_ddl}, _n bigint")
+        partials = batch_rows(spark, counts_dir, f"{row_ddl}, _n bigint")
         counts = diff.multiset_counts(reference.select(*columns), partials, columns, right_weight="_n")
         result = counts.where(F.col(diff.LEFT_COUNT) != F.col(diff.RIGHT_COUNT))
         if result_view:
             result.createOrReplaceTempView(result_view)
         return result
 
-    write = log.sink(partial)
-
     def advance(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        append_batch(batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")), batch_id, counts_dir)
         if result_view:
             current()
 
@@ -166,22 +170,17 @@ def run_leaderboard_stream(
     """Keep the top-k leaderboard of every search as candidate results arrive
     in any order: each batch merges its rows into the previous leaderboard
     version (top-k of a union of top-k lists is exact) and writes a new one."""
-    log = BatchLog(f"{output_dir}/leaderboard")
+    versions_dir = f"{output_dir}/leaderboard"
     stream = table_stream(spark, source_dir, _schema(spark, TRAINING_JOBS_DDL), max_files)
 
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        current = batch.select(*_RANK_INPUT)
-        previous_id = log.latest_before(batch.sparkSession, batch_id)
-        if previous_id is not None:
-            previous = log.read(batch.sparkSession, LEADERBOARD_DDL, [previous_id]).select(*_RANK_INPUT)
-            current = current.unionByName(previous)
-        return search.leaderboard(current, k)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        versions = batch_rows(batch.sparkSession, versions_dir, LEADERBOARD_DDL)
+        previous = latest_batch(versions, before=batch_id)
+        current = batch.select(*_RANK_INPUT).unionByName(previous.select(*_RANK_INPUT))
+        append_batch(search.leaderboard(current, k), batch_id, versions_dir)
 
-    run_available(stream.writeStream.foreachBatch(log.sink(merge)), f"{output_dir}/checkpoint")
-    latest = log.latest_before(spark, 2**62)
-    if latest is None:
-        return spark.createDataFrame([], LEADERBOARD_DDL)
-    return log.read(spark, LEADERBOARD_DDL, [latest]).drop("_batch")
+    run_available(stream.writeStream.foreachBatch(merge), f"{output_dir}/checkpoint")
+    return latest_batch(batch_rows(spark, versions_dir, LEADERBOARD_DDL))
 
 
 def leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,14 +202,15 @@ def run_scored_stream_accuracy(
     """Running evaluation of the external scorer: each batch of output lines
     is reduced to ``(line_id, code, n)``; the evaluation is recomputed from
     those partials and the truth table."""
-    log = BatchLog(f"{output_dir}/codes")
+    codes_dir = f"{output_dir}/codes"
     stream = table_stream(spark, source_dir, _schema(spark, SCORED_LINES_DDL), max_files)
 
-    def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return scored.parse_codes(batch).groupBy("line_id", "code").agg(F.count(F.lit(1)).alias("n"))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        codes = scored.parse_codes(batch).groupBy("line_id", "code").agg(F.count(F.lit(1)).alias("n"))
+        append_batch(codes, batch_id, codes_dir)
 
-    run_available(stream.writeStream.foreachBatch(log.sink(partial)), f"{output_dir}/checkpoint")
-    partials = log.read(spark, "line_id bigint, code int, n bigint")
+    run_available(stream.writeStream.foreachBatch(count), f"{output_dir}/checkpoint")
+    partials = batch_rows(spark, codes_dir, "line_id bigint, code int, n bigint")
     codes = partials.groupBy("line_id", "code").agg(F.sum("n").alias("n"))
     attached = scored.attach(truth, codes.select("line_id", "code"))
     orphans = codes.join(truth.select("line_id"), "line_id", "left_anti")
@@ -225,11 +225,89 @@ def scored_stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------- search progress
+
+PROGRESS_DDL = (
+    "tuning_job_name string, objective_type string, window_start timestamp_ntz, jobs bigint, completed bigint, "
+    "failed bigint, best double"
+)
+_PROGRESS_KEYS = ["tuning_job_name", "objective_type", "window_start"]
+
+
+def run_search_progress_stream(
+    spark: SparkSession, source_dir: str, output_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Follow each model search in steps of ten minutes of its candidates' creation.
+
+    Counts and best values are kept in Spark's state store, one row per search, kind
+    of objective and ten minutes. A candidate counts in its own ten minutes however
+    late it arrives, so no watermark drops any. Each batch appends the rows that it
+    changed; the newest row of each window is the valid one.
+    """
+    changes_dir = f"{output_dir}/progress"
+    stream = table_stream(spark, source_dir, _schema(spark, TRAINING_JOBS_DDL), max_files)
+    value = F.when(~F.isnan("final_objective_value"), F.col("final_objective_value"))
+    status = F.col("training_job_status")
+    windows = (
+        stream.groupBy("tuning_job_name", "objective_type", F.window("creation_time", "10 minutes"))
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.count_if(status == "Completed").alias("completed"),
+            F.count_if(status == "Failed").alias("failed"),
+            F.max(value).alias("highest"),
+            F.min(value).alias("lowest"),
+        )
+        .select(
+            "tuning_job_name",
+            "objective_type",
+            F.col("window.start").alias("window_start"),
+            "jobs",
+            "completed",
+            "failed",
+            F.when(F.col("objective_type") == "Maximize", F.col("highest")).otherwise(F.col("lowest")).alias("best"),
+        )
+    )
+    writer = windows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: append_batch(batch, batch_id, changes_dir)
+    )
+    run_available(writer, f"{output_dir}/checkpoint")
+    latest = batch_rows(spark, changes_dir, PROGRESS_DDL).groupBy(*_PROGRESS_KEYS).agg(
+        F.max_by(F.struct("jobs", "completed", "failed", "best"), BATCH).alias("last")
+    )
+    so_far = Window.partitionBy("tuning_job_name", "objective_type").orderBy("window_start")
+    best = F.when(F.col("objective_type") == "Maximize", F.max("last.best").over(so_far)).otherwise(
+        F.min("last.best").over(so_far)
+    )
+    return latest.select(*_PROGRESS_KEYS, "last.jobs", "last.completed", "last.failed", best.alias("best_so_far"))
+
+
+def search_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates created and the best value so far, per search and ten minutes."""
+    return run_search_progress_stream(
+        spark, stored_table(data_dir, "training_jobs"), new_output_dir(spark, "search-progress-stream")
+    )
+
+
+SEARCH_PROGRESS_STREAM_SQL = """
+WITH w AS (
+  SELECT tuning_job_name, objective_type, time_bucket(INTERVAL '10 minutes', creation_time) AS window_start,
+         count(*) AS jobs, count(*) FILTER (training_job_status = 'Completed') AS completed,
+         count(*) FILTER (training_job_status = 'Failed') AS failed,
+         max(final_objective_value) FILTER (NOT isnan(final_objective_value)) AS highest,
+         min(final_objective_value) FILTER (NOT isnan(final_objective_value)) AS lowest
+  FROM training_jobs GROUP BY ALL)
+SELECT tuning_job_name, objective_type, window_start, jobs, completed, failed,
+       CASE WHEN objective_type = 'Maximize' THEN max(highest) OVER s ELSE min(lowest) OVER s END AS best_so_far
+FROM w WINDOW s AS (PARTITION BY tuning_job_name, objective_type ORDER BY window_start)
+"""
+
+
 __all__ = [
     "census_clean_stream",
     "census_stream_score_job",
     "leaderboard_stream",
     "recon_diff_stream",
     "scored_stream_accuracy",
+    "search_progress_stream",
     "text_diff_stream",
 ]

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_matches_sql
 from tablewise.plans import census_model, compare, scored, search
 from tablewise.plans.census_data import prepare_census
 from tablewise.streaming import jobs
-from tablewise.streaming.batches import BatchLog
+from tablewise.streaming.batches import append_batch, batch_rows, latest_batch
 
 
 @pytest.fixture(scope="module")
@@ -55,13 +56,27 @@ def test_text_diff_stream_resumes(spark, data_dir):
     assert same_rows(result, compare.text_diff_job(spark, data_dir))
 
 
-def test_batch_log_ignores_a_replayed_batch(spark):
-    log = BatchLog(tempfile.mkdtemp())
+def test_a_batch_run_again_counts_once(spark):
+    folder = f"{tempfile.mkdtemp()}/batches"
+    assert batch_rows(spark, folder, "k string, n bigint").count() == 0
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    log.write(rows, 0)
-    log.write(rows, 0)  # the same micro-batch run again after a stop
-    log.write(rows.limit(1), 1)
-    assert log.read(spark, "k string, n bigint").agg(F.sum("n")).first()[0] == 4
+    append_batch(rows, 0, folder)
+    append_batch(rows, 0, folder)  # the same micro-batch after a stop
+    append_batch(rows.limit(1), 1, folder)
+    stored = batch_rows(spark, folder, "k string, n bigint")
+    assert stored.agg(F.sum("n")).first()[0] == 4
+    assert latest_batch(stored).count() == 1 and latest_batch(stored, before=1).count() == 2
+
+
+def test_search_progress_stream_resumes_with_late_rows(spark, data_dir):
+    for folder in (data_dir, data_dir.replace("sf0.01", "odd")):
+        src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+        parts = chunks(f"{folder}/training_jobs.parquet", 4, shuffle=True)
+        land(parts[:2], src, 0)
+        jobs.run_search_progress_stream(spark, src, out, max_files=1)
+        land(parts[2:], src, 2)
+        result = jobs.run_search_progress_stream(spark, src, out, max_files=1)
+        assert_matches_sql(result, jobs.SEARCH_PROGRESS_STREAM_SQL, folder)
 
 
 def test_leaderboard_stream_out_of_order(spark, data_dir):
