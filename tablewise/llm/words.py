@@ -1,7 +1,7 @@
 """Words, shingles and rolling word hashes of whole text batches in numpy.
 
-A word is a maximal run of bytes other than the six ASCII white space
-characters. Text is read straight from the Arrow buffer, so no Python string
+A word is a maximal run of bytes other than separators, by default the six ASCII
+white space characters. Text is read straight from the Arrow buffer, so no Python string
 is made per word; a batch of any size is hashed in bounded slices.
 """
 
@@ -51,7 +51,7 @@ class TextWords:
     NULL texts have no words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         n = len(texts)
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + n + 1]
@@ -60,7 +60,7 @@ class TextWords:
         first = int(offsets[0]) if n else 0
         self.data = self.data[first : int(offsets[-1]) if n else 0]
         row_starts = offsets - first if n else np.zeros(1, np.int64)
-        space = IS_SPACE[self.data]
+        space = separators[self.data]
         fresh = np.zeros(len(self.data) + 1, dtype=bool)
         fresh[row_starts] = True
         before = np.empty_like(space)
@@ -72,7 +72,8 @@ class TextWords:
         after[:-1] = space[1:]
         self.ends = np.flatnonzero(~space & (after | fresh[1:])) + 1
         self.bounds = np.searchsorted(self.starts, row_starts)
-        self.hashes = self._hash(CODES[lower])
+        # What follows a word up to the next one must not change its hash.
+        self.hashes = self._hash(np.where(separators, np.uint64(0), CODES[lower]))
 
     def _hash(self, codes: np.ndarray) -> np.ndarray:
         out = np.empty(len(self.starts), dtype=np.uint64)
