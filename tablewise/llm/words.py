@@ -31,7 +31,6 @@ def _byte_codes(lower: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
     if lower:
         codes[65:91] = codes[97:123]
-    codes[IS_SPACE] = 0
     return codes
 
 
