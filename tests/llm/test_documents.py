@@ -198,8 +198,10 @@ def test_pair_term_equals_the_sum_over_pairs():
     assert np.allclose(quality.scores(model, rows), want)
 
 
-def test_losses_equal_plain_counts(docs_of):
-    texts, target = ["a b a b c", "c c", None, " ", "a b"], ["a b a", "b"]
+def test_losses_equal_plain_counts(docs_of, monkeypatch):
+    monkeypatch.setattr(domain_loss, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(domain_loss, "RANGE_BYTES", 900)
+    texts, target = [*(prose(s, 90, 60) for s in range(8)), "a b a b c", "c c", None, " ", "a b"], ["a b a", "b"]
     found = {r.doc_id: r for r in domain_loss.loss_differences(docs_of(texts), docs_of(target)).collect()}
 
     def model(corpus):
@@ -207,7 +209,7 @@ def test_losses_equal_plain_counts(docs_of):
         word = Counter(w for r in rows for w in r)
         pair = Counter(p for r in rows for p in zip(["<s>", *r], r))
         before = Counter(p for r in rows for p in ["<s>", *r][: len(r)])
-        alone = lambda w: (word[w] + 0.5) / (sum(word.values()) + 0.5 * domain_loss.CELLS)
+        alone = lambda w: (word[w] + 0.5) / (sum(word.values()) + 0.5 * domain_loss.PRIOR_WORDS)
         return lambda p, w: -np.log((pair[p, w] + domain_loss.BACKOFF * alone(w)) / (before[p] + domain_loss.BACKOFF))
 
     near, far = model(target), model(texts)
