@@ -113,7 +113,7 @@ def run_census_forest_job(spark: SparkSession, input_dir: str, output_dir: str,
     forest_nodes = cm.node_table(spark, fitted, f"{output_dir}/model")
     _concurrently(
         lambda: _write(
-            cm.partial_dependence(spark, fitted, forest_nodes, data.train, scored), f"{output_dir}/mean_score_by_value"
+            cm.forest_partial_dependence(spark, fitted, forest_nodes, data.train, scored), f"{output_dir}/mean_score_by_value"
         ),
         lambda: _write(cm.forest_rules_with_accuracy(spark, fitted, forest_nodes, data.test), f"{output_dir}/rules"),
         lambda: _write(accuracy_error(scored), f"{output_dir}/evaluation"),
@@ -347,7 +347,7 @@ def census_forest_partial_dependence(spark: SparkSession, data_dir: str) -> Data
     data = prepare_census(spark, data_dir, out)
     forest = cm.fit_census_forest(data.train)
     nodes = cm.node_table(spark, forest, f"{out}/model")
-    return cm.partial_dependence(spark, forest, nodes, data.train, data.test)
+    return cm.forest_partial_dependence(spark, forest, nodes, data.train, data.test)
 
 
 def census_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -265,6 +267,91 @@ def _cells(forest_nodes: list[list[dict]], feature: str, slot: trees.VectorSlot)
     return sorted(rep_of_cell.items()), cell_of
 
 
+def _value_cells(train: DataFrame, feature: str, is_category: bool, cell_of) -> DataFrame:
+    """Each distinct training value of a feature, as text, with its cell."""
+    # Continuous values are whole numbers.
+    text = F.col("raw") if is_category else F.col("raw").cast("bigint").cast("string")
+    values = train.select(F.col(f"`{feature}`").alias("raw")).distinct()
+    return values.select(F.lit(feature).alias("feature"), text.alias("value"), cell_of(F.col("raw")).cast("int").alias("cell"))
+
+
+def forest_partial_dependence(
+    spark: SparkSession,
+    fitted: FittedClassifier,
+    forest_nodes: list[list[dict]],
+    train: DataFrame,
+    test: DataFrame,
+    features: list[str] = PD_FEATURES,
+) -> DataFrame:
+    """The same table as ``partial_dependence``, without scoring a row for every value.
+
+    Rows go down each tree once per feature, both ways at that feature's splits. How many
+    reach each leaf is all that the means need: a forced value then only decides which of
+    the leaves count.
+    """
+    slots = {s.name: s for s in fitted.slots}
+    place = {s.name: s.index for s in fitted.slots}
+    high = fitted.labels.index(LABEL_HIGH)
+    trees_by_id = [{n["node_id"]: n for n in nodes} for nodes in forest_nodes]
+
+    def goes_left(node: dict, values: np.ndarray) -> np.ndarray:
+        categories = slots[node["feature"]].categories
+        if categories is None:
+            return values <= node["threshold"]
+        listed = np.array([c in node["left_values"] for c in categories] + [node["unseen_left"]])
+        return listed[values.astype(int)]
+
+    def reach(batches):
+        counts: dict[tuple[int, int, int], int] = {}
+        for batch in batches:
+            columns = np.stack(batch["features"].to_numpy()).T if len(batch) else np.zeros((len(place), 0))
+            for t, by_id in enumerate(trees_by_id):
+                sides = {i: goes_left(n, columns[place[n["feature"]]]) for i, n in by_id.items() if n["left_child"] is not None}
+                for f, feature in enumerate(features):
+                    waiting = [(min(by_id), np.arange(len(batch)))]
+                    while waiting:
+                        i, rows = waiting.pop()
+                        node = by_id[i]
+                        if node["left_child"] is None:
+                            counts[f, t, i] = counts.get((f, t, i), 0) + len(rows)
+                        elif node["feature"] == feature:
+                            waiting += [(node["left_child"], rows), (node["right_child"], rows)]
+                        elif len(rows):
+                            left = sides[i][rows]
+                            waiting += [(node["left_child"], rows[left]), (node["right_child"], rows[~left])]
+        yield pd.DataFrame([(*k, n) for k, n in counts.items() if n], columns=["f", "tree", "leaf", "n"])
+
+    assembled = fitted.assembler.transform(fitted.feature_model.transform(test))
+    vectors = assembled.select(vector_to_array("features").alias("features"))
+    vectors = vectors.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    reached = vectors.mapInPandas(reach, "f int, tree int, leaf int, n long").groupBy("f", "tree", "leaf").agg(F.sum("n").alias("n"))
+    at_leaf = {(r.f, r.tree, r.leaf): r.n for r in reached.collect()}  # at most features x leaves
+    n_rows = test.count()
+
+    means, grid = [], None
+    for f, feature in enumerate(features):
+        reps, cell_of = _cells(forest_nodes, feature, slots[feature])
+        categories = slots[feature].categories
+        forced = np.array([categories.index(v) if categories is not None else v for _, v in reps], dtype=float)
+        total = np.zeros(len(reps))
+        for t, by_id in enumerate(trees_by_id):
+            waiting = [(min(by_id), np.ones(len(reps), dtype=bool))]
+            while waiting:
+                i, cells = waiting.pop()
+                node = by_id[i]
+                if node["left_child"] is None:
+                    total[cells] += at_leaf.get((f, t, i), 0) * node["class_rows"][high] / sum(node["class_rows"])
+                    continue
+                left = goes_left(node, forced) if node["feature"] == feature else np.ones(len(reps), dtype=bool)
+                right = ~left if node["feature"] == feature else left
+                waiting += [(node["left_child"], cells & left), (node["right_child"], cells & right)]
+        means += [(feature, c, n_rows, float(x) / n_rows / len(trees_by_id) if n_rows else None) for (c, _), x in zip(reps, total)]
+        values = _value_cells(train, feature, categories is not None, cell_of)
+        grid = values if grid is None else grid.unionByName(values)
+    scores = spark.createDataFrame(means, "feature string, cell int, n_rows bigint, mean_score double")
+    return grid.join(F.broadcast(scores), ["feature", "cell"], "left").select("feature", "value", "n_rows", "mean_score")
+
+
 def partial_dependence(
     spark: SparkSession,
     fitted: FittedClassifier,
@@ -314,17 +401,7 @@ def partial_dependence(
             "*", F.col("o.v").alias(target), F.col("o.cell").alias("cell"), F.lit(f).alias("pd_feature")
         )
         per_feature_scores.append(exploded.drop("o"))
-        # Values as text; continuous values are whole numbers (ages).
-        value_text = F.col("raw") if is_cat else F.col("raw").cast("bigint").cast("string")
-        grids.append(
-            train.select(F.col(f"`{f}`").alias("raw"))
-            .distinct()
-            .select(
-                F.lit(f).alias("feature"),
-                value_text.alias("value"),
-                cell_of(F.col("raw")).cast("int").alias("cell"),
-            )
-        )
+        grids.append(_value_cells(train, f, is_cat, cell_of))
     combined = per_feature_scores[0]
     for other in per_feature_scores[1:]:
         combined = combined.unionByName(other)

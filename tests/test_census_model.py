@@ -114,6 +114,22 @@ def test_partial_dependence_matches_brute_force(spark, data_dir, fitted_tree):
             assert abs(got[key].mean_score - mean) < 1e-12
 
 
+def test_forest_partial_dependence_equals_forcing_each_value(spark, data_dir):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    data = prepare_census(spark, data_dir, new_output_dir(spark, "test-forest-pd"))
+    small = RandomForestClassifier(labelCol=cm.LABEL_CODE, numTrees=5, maxDepth=6, maxBins=42, seed=3)
+    fitted = cm.fit_classifier(data.train, small)
+    nodes = cm.node_table(spark, fitted, new_output_dir(spark, "test-forest-pd-model"))
+    test = data.test.unionByName(data.test.limit(30).withColumn("occupation", F.lit("Never-seen-before")))
+    want = {(r.feature, r.value): r for r in cm.partial_dependence(spark, fitted, nodes, data.train, test).collect()}
+    got = cm.forest_partial_dependence(spark, fitted, nodes, data.train, test).collect()
+    assert len(got) == len(want) > 50
+    for r in got:
+        known = want[r.feature, r.value]
+        assert r.n_rows == known.n_rows and abs(r.mean_score - known.mean_score) < 1e-9
+
+
 def test_class_scores_laws(spark, data_dir):
     scores = census_jobs.census_class_scores(spark, data_dir)
     bad = scores.where(
