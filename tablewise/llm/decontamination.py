@@ -6,8 +6,10 @@ fall back into step and agree at most places. Items and item-sized windows of
 the documents are bucketed by words sampled at a few places of several such
 walks; whatever shares a bucket is verified by its exact edit distance.
 
-A window can only be within the allowed edits if some run of three of the
-item's words survived, so only windows lined up on such a run are embedded.
+A window can only be within the allowed edits if enough runs of three of the item's
+words survived. An item is therefore looked up by its rarest runs, which a question stem
+shared by many items is not among, and only windows lined up on surviving runs are
+embedded. Items of a few words are looked up as exact word sequences.
 """
 
 from __future__ import annotations
@@ -23,20 +25,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.words import TextWords, mix, ngram_hashes
+from tablewise.llm.words import MULTIPLIER, TextWords, mix, ngram_hashes
 from tablewise.session import read_table
 
 # Edits allowed per hundred words of an item.
 EDIT_PERCENT = 20
 RUN = 3
-# Shorter items have no surviving run of RUN words after one edit, and ordinary
-# text repeats them by chance.
+# Shorter items may have no surviving run of RUN words after one edit: only exact copies
+# of them are found.
 LEAST_WORDS = 6
+# Ordinary text holds still shorter items by chance; they remove no document.
+LEAST_WORDS_TO_REMOVE = 4
 # Walks and samplings per walk; enough for a recall above 0.9 at the most edits.
 WALKS = 8
 SAMPLES = 16
 PLACES = 3
 ITEMS_AT_ONCE = 20_000
+# Places and runs compared at once, so that memory does not depend on the texts.
+AT_ONCE = 1 << 20
 
 
 def _keys(codes: np.ndarray) -> np.ndarray:
@@ -61,10 +67,12 @@ def _keys(codes: np.ndarray) -> np.ndarray:
 class Index(NamedTuple):
     items: list[np.ndarray]
     ids: list[int | None]
-    runs: np.ndarray  # sorted hashes of three-word runs
-    run_item: np.ndarray
-    run_at: np.ndarray
+    runs: list[np.ndarray]  # per item the hashes of its three-word runs
+    needed: np.ndarray  # how many of them survive the most edits
+    rare: np.ndarray  # sorted hashes of the runs that items are looked up by
+    rare_item: np.ndarray
     buckets: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: sorted keys, their items
+    short: dict[int, tuple[np.ndarray, list[int | None]]]  # by length: sorted hashes of whole items, their ids
 
 
 def build_index(texts: pa.Array, ids: list[int | None]) -> Index:
@@ -72,10 +80,14 @@ def build_index(texts: pa.Array, ids: list[int | None]) -> Index:
     found = [(words.hashes[a:b], i) for a, b, i in zip(words.bounds[:-1], words.bounds[1:], ids) if b - a >= LEAST_WORDS]
     items = [codes for codes, _ in found]
     runs = [ngram_hashes(codes, RUN) for codes in items]
-    owner = np.repeat(np.arange(len(items)), [len(r) for r in runs])
-    place = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.zeros(0, np.int64)
-    runs = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
-    order = np.argsort(runs, kind="stable")
+    length = np.array([len(codes) for codes in items], dtype=np.int64)
+    needed = length - RUN + 1 - RUN * (length * EDIT_PERCENT // 100)
+    # If ``needed`` runs survive, so does one of those left without the needed - 1 most common.
+    known, times = np.unique(np.concatenate([np.unique(r) for r in runs]) if runs else np.zeros(0, np.uint64), return_counts=True)
+    rare = [r[np.argsort(times[np.searchsorted(known, r)], kind="stable")[: len(r) - n + 1]] for r, n in zip(runs, needed)]
+    owner = np.repeat(np.arange(len(items)), [len(r) for r in rare])
+    rare = np.concatenate(rare) if rare else np.zeros(0, np.uint64)
+    order = np.argsort(rare, kind="stable")
     by_length = defaultdict(list)
     for number, codes in enumerate(items):
         by_length[len(codes)].append(number)
@@ -84,7 +96,15 @@ def build_index(texts: pa.Array, ids: list[int | None]) -> Index:
         keys = _keys(np.stack([items[i] for i in numbers])).ravel()
         first = np.argsort(keys, kind="stable")
         buckets[length] = keys[first], np.repeat(numbers, WALKS * SAMPLES)[first]
-    return Index(items, [i for _, i in found], runs[order], owner[order], place[order], buckets)
+    short = defaultdict(list)
+    for a, b, i in zip(words.bounds[:-1], words.bounds[1:], ids):
+        if 0 < b - a < LEAST_WORDS:
+            short[int(b - a)].append((ngram_hashes(words.hashes[a:b], int(b - a))[0], i))
+    exact = {}
+    for n, pairs in short.items():
+        pairs.sort(key=lambda pair: pair[0])
+        exact[n] = np.array([h for h, _ in pairs], dtype=np.uint64), [i for _, i in pairs]
+    return Index(items, [i for _, i in found], runs, needed, rare[order], owner[order], buckets, exact)
 
 
 def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,28 +133,83 @@ def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
-def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int, int]]:
-    """(row, item, first word, words, edits): each item's closest place in each row."""
-    if not len(index.runs) or len(words.hashes) < RUN:
-        return []
+def _pieces(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive stretches whose sizes add up to about AT_ONCE."""
+    total = np.cumsum(sizes)
+    cuts = np.unique(np.searchsorted(total, np.arange(AT_ONCE, int(total[-1]) + AT_ONCE, AT_ONCE)) + 1) if len(sizes) else []
+    start = 0
+    for cut in cuts:
+        yield slice(start, min(int(cut), len(sizes)))
+        start = min(int(cut), len(sizes))
+
+
+def _windows(words: TextWords, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Length, start and row of each item-sized window lined up on a surviving run, and
+    the pairs (row * items + item) with enough surviving runs."""
     runs = ngram_hashes(words.hashes, RUN)
+    rows = np.searchsorted(words.bounds, np.arange(len(runs)), side="right") - 1
     seen = np.zeros(1 << 20, dtype=bool)
-    seen[(index.runs >> np.uint64(44)).astype(np.int64)] = True
+    seen[(index.rare >> np.uint64(44)).astype(np.int64)] = True
     at = np.flatnonzero(seen[(runs >> np.uint64(44)).astype(np.int64)])
-    low = np.searchsorted(index.runs, runs[at], side="left")
-    entry, which = _ranges(low, np.searchsorted(index.runs, runs[at], side="right"))
-    row = np.searchsorted(words.bounds, at[which], side="right") - 1
-    # Each edit breaks at most RUN of an item's runs; the others must be there.
+    low, high = (np.searchsorted(index.rare, runs[at], side=side) for side in ("left", "right"))
+    pairs = [np.zeros(0, np.int64)]
+    for piece in _pieces(high - low):
+        entry, which = _ranges(low[piece], high[piece])
+        pairs.append(np.unique(rows[at[piece][which]] * len(index.items) + index.rare_item[entry]))
+    row, item = np.divmod(np.unique(np.concatenate(pairs)), len(index.items))
+    # All runs of the rows concerned, to be looked up by row and run.
+    inside = np.flatnonzero(np.isin(rows, row))
+    own = mix(runs[inside] + rows[inside].astype(np.uint64) * MULTIPLIER)
+    order = np.argsort(own, kind="stable")
+    own, inside = own[order], inside[order]
+    n_runs = np.array([len(r) for r in index.runs])[item]
     length = np.array([len(x) for x in index.items])
-    needed = length - RUN + 1 - RUN * (length * EDIT_PERCENT // 100)
-    _, pair, times = np.unique(row * len(length) + index.run_item[entry], return_inverse=True, return_counts=True)
-    enough = times[pair] >= needed[index.run_item[entry]]
-    entry, which, row = entry[enough], which[enough], row[enough]
-    lengths = length[index.run_item[entry]]
-    # Windows stay inside their document; a shorter document has none but itself.
-    start = np.minimum(at[which] - index.run_at[entry], words.bounds[row + 1] - lengths)
-    start = np.maximum(start, words.bounds[row])
-    windows = np.unique(np.stack([lengths, start, row]), axis=1)
+    found = [np.zeros((3, 0), np.int64)]
+    possible = [np.zeros(0, np.int64)]
+    for piece in _pieces(n_runs):
+        sizes = n_runs[piece]
+        if not len(sizes):
+            continue
+        pair = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        wanted = mix(np.concatenate([index.runs[i] for i in item[piece]]) + row[piece][pair].astype(np.uint64) * MULTIPLIER)
+        low, high = (np.searchsorted(own, wanted, side=side) for side in ("left", "right"))
+        survived = np.bincount(pair, high > low, len(sizes)) >= index.needed[item[piece]]
+        possible.append((row[piece] * len(index.items) + item[piece])[survived])
+        low, high, place, pair = (x[survived[pair]] for x in (low, high, place, pair))
+        for part in _pieces(high - low):
+            entry, which = _ranges(low[part], high[part])
+            its_row, its_length = row[piece][pair[part][which]], length[item[piece]][pair[part][which]]
+            # Windows stay inside their document; a shorter document has none but itself.
+            start = np.minimum(inside[entry] - place[part][which], words.bounds[its_row + 1] - its_length)
+            start = np.maximum(start, words.bounds[its_row])
+            found.append(np.unique(np.stack([its_length, start, its_row]), axis=1))
+    return np.unique(np.concatenate(found, axis=1), axis=1), np.concatenate(possible)
+
+
+def find_short(words: TextWords, index: Index) -> list[tuple[int, int | None, int, int, int]]:
+    """(row, item id, first word, words, 0): the first exact copy of each short item."""
+    out = []
+    for n, (hashes, ids) in index.short.items():
+        sequences = ngram_hashes(words.hashes, n)
+        low, high = (np.searchsorted(hashes, sequences, side=side) for side in ("left", "right"))
+        at = np.flatnonzero(high > low)
+        row = np.searchsorted(words.bounds, at, side="right") - 1
+        within = at + n <= words.bounds[row + 1]
+        at, row = at[within], row[within]
+        if not len(at):
+            continue
+        _, first = np.unique(np.stack([row, low[at]]), axis=1, return_index=True)
+        for i in first:
+            out += [(int(row[i]), ids[e], int(at[i] - words.bounds[row[i]]), n, 0) for e in range(low[at[i]], high[at[i]])]
+    return out
+
+
+def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int, int]]:
+    """(row, item, first word, words, edits): each longer item's closest place in each row."""
+    if not index.items or len(words.hashes) < RUN:
+        return []
+    windows, possible = _windows(words, index)
     found = []
     for length in np.unique(windows[0]):
         _, starts, rows = windows[:, windows[0] == length]
@@ -145,7 +220,9 @@ def find_leaks(words: TextWords, index: Index) -> list[tuple[int, int, int, int,
         table, owner = index.buckets[int(length)]
         entry, which = _ranges(np.searchsorted(table, keys, side="left"), np.searchsorted(table, keys, side="right"))
         window = which // (WALKS * SAMPLES)
-        found.append(np.stack([rows[window], owner[entry], starts[window]]))
+        # A bucket also holds items that share no more than the sampled words.
+        likely = np.isin(rows[window] * len(index.items) + owner[entry], possible)
+        found.append(np.stack([rows[window], owner[entry], starts[window]])[:, likely])
     if not found:
         return []
     candidates, shared = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
@@ -181,8 +258,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id, item_id, first_word, n_words and edits (the item's closest place
     in the document) where at most 20 edits per hundred item words, in
     lower-cased words, lead from one to the other. NULL and empty texts match
-    nothing, nor do items under six words; repeated rows are reported each;
-    other columns are ignored. Items are searched for in blocks, so their
+    nothing; items under six words match exact copies only; repeated rows are
+    reported each; other columns are ignored. Items are searched for in blocks, so their
     number is not bounded by memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -191,8 +268,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = ["doc_id", "item_id", "first_word", "n_words", "edits"]
             for batch in batches:
-                leaks = find_leaks(TextWords(batch.column("text"), lower=True), index.value)
-                rows = [(batch.column("doc_id")[r].as_py(), index.value.ids[i], *rest) for r, i, *rest in leaks]
+                words = TextWords(batch.column("text"), lower=True)
+                leaks = [(r, index.value.ids[i], *rest) for r, i, *rest in find_leaks(words, index.value)]
+                rows = [(batch.column("doc_id")[r].as_py(), *rest) for r, *rest in leaks + find_short(words, index.value)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], names)
 
         return texts.mapInArrow(scan, "doc_id long, item_id long, first_word long, n_words long, edits long")
@@ -201,13 +279,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that contain no item of ``benchmark``."""
+    """The rows of ``docs``, all columns, that contain no item of ``benchmark``.
+
+    Items under ``LEAST_WORDS_TO_REMOVE`` words are left out: ordinary text has them too.
+    """
 
     def clean(docs: DataFrame, index: Broadcast[Index]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
-                keep[[leak[0] for leak in find_leaks(TextWords(batch.column("text"), lower=True), index.value)]] = False
+                words = TextWords(batch.column("text"), lower=True)
+                keep[[leak[0] for leak in find_leaks(words, index.value)]] = False
+                keep[[leak[0] for leak in find_short(words, index.value) if leak[3] >= LEAST_WORDS_TO_REMOVE]] = False
                 yield batch.filter(pa.array(keep))
 
         return docs.mapInArrow(scan, docs.schema)

@@ -160,6 +160,41 @@ def test_leaks_are_found_with_edits_and_only_there(spark, docs_of):
     assert decontamination.without_leaks(docs_of([*texts, *ODD]), bench).count() == len(texts) + len(ODD) - len(found)
 
 
+def test_recall_at_the_most_edits_allowed(spark, docs_of):
+    items = [prose(3000 + i, 15 + i % 40, 3000) for i in range(200)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(i, 50, 3000)} {edited(t, i, len(t.split()) // 5)} {prose(900 + i, 50, 3000)}" for i, t in enumerate(items)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs_of(texts), bench).collect()}
+    assert found <= {(i, i) for i in range(200)} and len(found) >= 180
+
+
+def test_short_items_are_found_as_exact_copies(spark, docs_of):
+    bench = spark.createDataFrame([(1, "Why is it so"), (2, "why"), (3, ""), (None, "a b c d e")], "item_id long, text string")
+    texts = ["x WHY is it so why", "why is it", "so", "a b c d", "e a b c d e", None]
+    found = {tuple(r) for r in decontamination.leaked_items(docs_of(texts), bench).collect()}
+    assert found == {(0, 1, 1, 4, 0), (0, 2, 1, 1, 0), (1, 2, 0, 1, 0), (4, None, 1, 5, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs_of(texts), bench).collect()} == {1, 2, 3, 5}
+    assert decontamination.leaked_items(docs_of(texts), bench.limit(0)).count() == 0
+    assert decontamination.leaked_items(docs_of(texts).limit(0), bench).count() == 0
+
+
+def test_a_stem_shared_by_many_items_takes_little_memory():
+    import tracemalloc
+
+    stem = "which of the following is true of "
+    draw = np.random.default_rng(0)
+    endings = [" ".join(f"w{w}" for w in row) for row in draw.integers(0, 5000, (16_000, 14))]
+    items = [stem + e for e in endings[:8000]]
+    texts = [" ".join([stem + e] * 6) for e in endings[8000:]] + [items[77]]
+    index = decontamination.build_index(decontamination.pa.array(items), list(range(len(items))))
+    words = decontamination.TextWords(decontamination.pa.array(texts), lower=True)
+    tracemalloc.start()
+    found = decontamination.find_leaks(words, index)
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+    assert found == [(8000, 77, 0, 21, 0)]
+
+
 def test_closest_stretch_equals_plain_edit_distance():
     draw = np.random.default_rng(1)
     for _ in range(60):
