@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.words import IS_SPACE, TextWords, ngram_hashes, small_batches
-from tablewise.session import read_table
+from tablewise.session import materialize, new_output_dir, read_table
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -149,7 +149,8 @@ def references(docs: DataFrame) -> list[Reference]:
 
     At most ``1 / LANGUAGE_SHARE`` languages with ``1 / COMMON_SHARE`` cells each."""
     counts = docs.select(F.col("lang").cast("string"), "text").mapInArrow(_count_languages, "lang string, cell int, n long")
-    counts = counts.groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    # Written, so that the texts are read once for all that follows.
+    counts = materialize(counts.groupBy("lang", "cell").agg(F.sum("n").alias("n")), new_output_dir(docs.sparkSession, "language-counts"))
     is_word = F.col("cell") < CELLS
     whole = Window.partitionBy("lang")
     sized = counts.withColumn("n_words", F.sum(F.when(is_word, F.col("n")).otherwise(0)).over(whole))
