@@ -41,6 +41,16 @@ def keys_of(words: TextWords) -> np.ndarray:
     return np.stack([mix(words.hashes), mix(before ^ MULTIPLIER), mix(before * MULTIPLIER + words.hashes)])
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their equal bytes side by side: small ones then compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_bytes(data: pa.Scalar) -> np.ndarray:
+    columns = np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(np.int64).ravel()
+
+
 def _parts(keys: np.ndarray, block: int, ranges: int) -> pa.RecordBatch:
     """The distinct keys and how often each occurs, cut into ranges."""
     distinct, times = np.unique(keys, return_counts=True)
@@ -52,8 +62,9 @@ def _parts(keys: np.ndarray, block: int, ranges: int) -> pa.RecordBatch:
         [
             pa.array(filled, pa.int64()),
             pa.array([block] * len(filled), pa.int64()),
-            pa.array([distinct[p].tobytes() for p in pieces], pa.binary()),
-            pa.array([times[p].astype(np.int64).tobytes() for p in pieces], pa.binary()),
+            # Sorted keys are sent as the steps between them.
+            pa.array([_to_bytes(np.diff(distinct[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
+            pa.array([_to_bytes(times[p].astype(np.int64)) for p in pieces], pa.binary()),
         ],
         names=["range", "block", "keys", "times"],
     )
@@ -62,14 +73,14 @@ def _parts(keys: np.ndarray, block: int, ranges: int) -> pa.RecordBatch:
 def _added_up(parts: pa.Table) -> pa.Table:
     """Totals in both corpora of one range's keys, for each block in its own order."""
     blocks = parts.column("block").to_numpy()
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in parts.column("keys")]
-    times = np.concatenate([np.frombuffer(t.as_buffer(), np.int64) for t in parts.column("times")])
+    keys = [np.cumsum(_from_bytes(k).view(np.uint64)) for k in parts.column("keys")]
+    times = np.concatenate([_from_bytes(t) for t in parts.column("times")])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     in_target = np.repeat(blocks == TARGET, [len(k) for k in keys])
     totals = [np.bincount(place, times * side, len(distinct)).astype(np.int64)[place] for side in (in_target, ~in_target)]
     cuts = np.cumsum([0, *map(len, keys)])
     own = np.flatnonzero(blocks != TARGET)
-    columns = [pa.array([t[cuts[i] : cuts[i + 1]].tobytes() for i in own], pa.binary()) for t in totals]
+    columns = [pa.array([_to_bytes(t[cuts[i] : cuts[i + 1]]) for i in own], pa.binary()) for t in totals]
     return pa.table([pa.array(blocks[own]), pa.array(parts.column("range").to_numpy()[own]), *columns], names=["block", "range", "target", "background"])
 
 
@@ -127,7 +138,7 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
         n = np.diff(words.bounds)
         means = []
         for side, size in zip(("target", "background"), n_words):
-            counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(t.as_buffer(), np.int64) for t in totals.column(side))])
+            counts = np.concatenate([np.zeros(0, np.int64), *map(_from_bytes, totals.column(side))])
             total = np.append(0.0, np.cumsum(losses(counts[place], size)))
             means.append(pa.array((total[words.bounds[1:]] - total[words.bounds[:-1]]) / np.maximum(n, 1), mask=n == 0))
         return pa.table([rows.column("doc_id"), pa.array(n), *means], names=["doc_id", "n_words", "target_loss", "background_loss"])
