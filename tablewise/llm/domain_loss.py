@@ -23,7 +23,7 @@ from tablewise.session import read_table
 
 BLOCK_BYTES = 8 << 20
 # Text whose words and pairs are added up by one task.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 # Weight of the word frequencies when a pair is rare.
 BACKOFF = 5.0
 # Words that a text may use at all: what an unseen word's chance is spread over.
