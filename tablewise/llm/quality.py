@@ -45,6 +45,10 @@ class Model(NamedTuple):
     vectors: np.ndarray
 
 
+# Text whose features are made at once: they take some thirty times as much memory.
+BATCH_BYTES = 2 << 20
+
+
 def _byte_class(*spans: tuple[int, int]) -> np.ndarray:
     out = np.zeros(256, dtype=np.float32)
     for low, high in spans:
@@ -191,7 +195,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = METADA
     names = list(metadata)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             rows = text_features(batch.column("text"), _metadata(batch, names))
             cut = rows.bounds[1:-1]
             packed = [[x.tobytes() for x in np.split(part, cut)] for part in (rows.index.astype(np.int32), rows.value)]
@@ -231,7 +235,7 @@ def score_quality(docs: DataFrame, model: Model, metadata: tuple[str, ...] = MET
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             found = scores(model.value, text_features(batch.column("text"), _metadata(batch, names)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.astype(np.float64))], ["doc_id", "score"])
 
@@ -247,7 +251,7 @@ def good_documents(docs: DataFrame, model: Model, metadata: tuple[str, ...] = ME
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             found = scores(model.value, text_features(batch.column("text"), _metadata(batch, names)))
             yield batch.filter(pa.array(found >= GOOD_FROM))
 
