@@ -45,7 +45,7 @@ class Model(NamedTuple):
     vectors: np.ndarray
 
 
-# Text whose features are made at once: they take some thirty times as much memory.
+# Text whose features are made at once: they take far more memory than the text.
 BATCH_BYTES = 2 << 20
 
 
