@@ -52,6 +52,18 @@ def test_candidate_definition_parsing():
     }
 
 
+def test_step_size_changes_the_neural_network(spark):
+    people = [(float(age), "abc"[age % 3], ">50K" if age > 40 else "<=50K") for age in range(20, 60)]
+    train = spark.createDataFrame(people, f"age double, job string, `{candidates.LABEL}` string")
+
+    def weights(step: str | None) -> list[float]:
+        params = {"algorithm": "mlp", "scale": "standard", "rounds": "3", "eta": step}
+        return candidates.fit_candidate(params, train, ["job"], ["age"]).stages[-2].weights.toArray().tolist()
+
+    assert weights("0.03") == weights("0.03") != weights("0.3")
+    assert weights(None) != weights("0.03")
+
+
 def test_feature_vectors_and_slots(spark, data_dir):
     slots = [tuple(r) for r in census_jobs.census_feature_slots(spark, data_dir).orderBy("slot").collect()]
     assert [s[1] for s in slots] == [
