@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewise.session import new_output_dir, read_table
 
 CRLF = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -42,7 +43,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     equal payloads of at least ``least_bytes`` bytes the one with the largest
     page_id is the response and the others revisit it; among repeated rows of
     that page one is the response. Smaller payloads are always responses. NULL
-    html is an empty payload, a NULL page_id sorts below all others and is left
+    html is an empty payload; pages carry no time of their own, so records are
+    dated when they are archived. A NULL page_id sorts below all others and is left
     out of the headers, as is a NULL url; line breaks and percent signs in a url
     are percent-encoded. Other columns are ignored.
     """
@@ -68,13 +70,16 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     first = (F.col("bytes") < least_bytes) | (F.col("record") == F.col("newest.record"))
     url = F.replace(F.col("url"), F.lit("%"), F.lit("%25"))
     url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         _field("WARC-Type", F.when(first, "response").otherwise("revisit")),
         _field("WARC-Record-ID", F.concat(F.lit("<urn:record:"), F.col("record").cast("string"), F.lit(">"))),
+        _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Page-ID", F.col("page_id").cast("string")),
         _field("WARC-Target-URI", url),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
+        _field("WARC-Profile", F.when(~first, SAME_PAYLOAD)),
         _field("WARC-Refers-To-Page", F.when(~first, F.col("newest.page_id").cast("string"))),
         _field("Content-Length", F.when(first, F.col("bytes")).otherwise(0).cast("string")),
         F.lit(CRLF),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import datetime
 import hashlib
+import re
 import tempfile
 
 import numpy as np
@@ -43,6 +45,10 @@ def test_archive_round_trip(spark):
     assert {r.payload_digest for r in rows} == want
     restored = [bytes(r.warc) for r in web_archive.restore_records(spark, path).collect()]
     assert len(restored) == 6 and all(w.startswith(b"WARC/1.1\r\n") and w.endswith(b"\r\n\r\n") for w in restored)
+    dates = [re.search(rb"\r\nWARC-Date: (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\r\n", w) for w in restored]
+    now = datetime.datetime.now(datetime.timezone.utc)
+    assert all(abs(now - datetime.datetime.fromisoformat(d[1].decode())) < datetime.timedelta(hours=1) for d in dates)
+    assert all((b"WARC-Type: revisit" in w) == (b"\r\nWARC-Profile: " in w) for w in restored)
     assert sum(b"Content-Length: 8\r\n\r\n<p>a</p>\r\n\r\n" in w for w in restored) == 1
 
 
