@@ -146,13 +146,14 @@ def similar_sets(names: list[int], sets: list[np.ndarray], percent: int) -> np.n
     places = np.cumsum(shared) - 1
     keep = shared[column]
     owner, column, width = owner[keep], places[column[keep]], int(shared.sum())
-    step = max(1, (1 << 24) // len(sets))
+    step = max(1, (1 << 22) // len(sets))
     common = np.zeros((len(sets), len(sets)), dtype=np.float32)
     for low in range(0, width, step):
         inside = (column >= low) & (column < low + step)
         part = np.zeros((len(sets), min(step, width - low)), dtype=np.float32)
         part[owner[inside], column[inside] - low] = 1
-        common += part @ part.T
+        for row in range(0, len(sets), 256):
+            common[row : row + 256] += part[row : row + 256] @ part.T
     similar = np.zeros(common.shape, dtype=bool)
     for row, size in enumerate(sizes):
         both = common[row].astype(np.float64)
