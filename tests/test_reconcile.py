@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_root
 from tablewise.operators import digests
-from tablewise.operators.closest_pairs import closest_pairs
+from tablewise.operators.closest_pairs import closest_pairs, edit_distances
 from tablewise.operators.subset_sums import split_amounts
 from tablewise.plans import compare, reconcile
 from tablewise.session import new_output_dir
@@ -128,3 +128,21 @@ def test_no_two_rows_would_rather_have_each_other(spark):
         if a[0] == b[0]:
             cost = (edits(a[1] or "", b[1] or ""), abs(a[2] - b[2]))
             assert not (cost < wa and cost < wb)
+
+
+def test_edit_distances_of_texts_of_any_length():
+    rng = random.Random(4)
+    sides = [["".join(rng.choice("abé ") for _ in range(n)) for n in (0, 1, 7, 63, 64, 65, 140)] for _ in range(2)]
+    assert edit_distances(*sides).tolist() == [[edits(a, b) for b in sides[1]] for a in sides[0]]
+
+
+def test_a_day_of_hundreds_of_postings_is_paired_in_one_pass(spark, monkeypatch):
+    # Made up: few of the postings are each other's closest, so pairing by rounds takes dozens.
+    rng = random.Random(6)
+    rows = [[("k", "".join(rng.choice("abcdef") for _ in range(12)), n + 10**30, 1) for n in range(300)] for _ in range(2)]
+    passes, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: passes.append(1) or checkpoint(df, *a))
+    frames = [spark.createDataFrame(r, "k string, t string, n string, copies long").withColumn("n", F.col("n").cast("decimal(38,2)")) for r in rows]
+    pairs = closest_pairs(*frames, ["k"], "t", "n").collect()
+    assert len(pairs) == 300 and len(passes) == 1
+    assert all(p.distance == edits(p.left.t, p.right.t) for p in pairs)
