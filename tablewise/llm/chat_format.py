@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 OPEN, CLOSE = "<|turn|>", "<|end|>\n"
+BATCH_CHARS = 4_000_000
 # Control strings of this template and of other common ones: <|...|>, <s>,
 # </s>, [INST] and [/INST]. Inside texts a backslash follows their first
 # character; one that already has backslashes there gets one more.
@@ -76,24 +77,49 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
     )
 
 
+TURN = "conv_id long, position long, formatted string, loss_start long, loss_chars long"
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each wanted turn's context beside it; rows are sorted by conversation and
+    position. Holds one conversation's text and about ``BATCH_CHARS`` of output."""
+    names = ["conv_id", "position", "formatted", "loss_start", "loss_chars"]
+    schema = pa.schema([(n, pa.string() if n == "formatted" else pa.int64()) for n in names] + [("context", pa.string())])
+    current, before, done, chars = None, "", [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            if current != (row["conv_id"],):
+                current, before = (row["conv_id"],), ""
+            row["context"] = before if row.pop("wanted") else None
+            before += row["formatted"]
+            done.append(row)
+            chars += len(row["formatted"]) + len(row["context"] or "")
+            if chars > BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(done, schema)
+                done, chars = [], 0
+    yield pa.RecordBatch.from_pylist(done, schema)
+
+
+def _expanded(formatted: DataFrame, wanted: Column) -> DataFrame:
+    """All turns in order, the wanted ones with their ``context``."""
+    turns = formatted.select("conv_id", "position", "formatted", "loss_start", "loss_chars", wanted.alias("wanted"))
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(_contexts, f"{TURN}, context string")
+
+
 def full_examples(formatted: DataFrame, chosen: DataFrame) -> DataFrame:
     """Spell out the examples ``chosen`` (conv_id, position): context and reply text.
 
     The output grows with the square of a conversation's length, so choose what
     a training step needs.
     """
-    targets = formatted.where("loss_start is not null").join(chosen.select("conv_id", "position"), ["conv_id", "position"])
-    targets = targets.select("conv_id", F.col("position").alias("target"), F.col("formatted").alias("reply"), "loss_start", "loss_chars")
-    earlier = formatted.select("conv_id", "position", F.col("formatted").alias("piece"))
-    joined = targets.join(earlier, (targets.conv_id == earlier.conv_id) & (earlier.position < targets.target), "left")
-    pieces = F.array_sort(F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("position", "piece"))))
-    return joined.groupBy(targets.conv_id, "target", "reply", "loss_start", "loss_chars").agg(
-        F.array_join(F.transform(pieces, lambda p: p["piece"]), "").alias("context")
-    )
+    marks = chosen.select(F.col("conv_id").alias("_conv"), F.col("position").alias("_position")).distinct()
+    marked = formatted.join(marks, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("position") == F.col("_position")), "left")
+    examples = _expanded(marked, F.col("_position").isNotNull() & F.col("loss_start").isNotNull()).where("context is not null")
+    return examples.withColumnsRenamed({"position": "target", "formatted": "reply"})
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running digests over rows sorted by conversation; holds one batch at a time."""
+    """Running digests over rows sorted by conversation and position; holds one batch at a time."""
     schema = pa.schema(
         [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_examples", pa.int64())]
     )
@@ -127,22 +153,22 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Digests are taken in order over one conversation at a time without holding
     it: turns as role, line feed, text, line feed; loss text with nothing between.
+    The trainable text is cut out of every full example, context and reply together.
     """
     inner = F.expr(f"substring(formatted, {len(OPEN) + 1}, length(formatted) - {len(OPEN) + len(CLOSE)})")
     role_end = F.locate("\n", F.col("inner"))
-    turns = formatted.withColumn("inner", inner).select(
+    example = F.concat("context", "formatted")
+    loss_start = F.length("context") + F.col("loss_start") + 1
+    turns = _expanded(formatted, F.col("loss_start").isNotNull()).withColumn("inner", inner).select(
         "conv_id",
         "position",
         unescape_role(F.substring("inner", F.lit(1), role_end - 1)).alias("role"),
         unescape_text(F.substring("inner", role_end + 1, F.length("inner"))).alias("text"),
         F.length("formatted").cast("long").alias("chars"),
-        unescape_text(F.substring("formatted", F.col("loss_start") + 1, F.col("loss_chars"))).alias("trainable"),
+        unescape_text(F.substring(example, loss_start.cast("int"), F.col("loss_chars").cast("int"))).alias("trainable"),
     )
-    return (
-        turns.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(
-            _digests,
-            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long",
-        )
+    # The turns are still together and in order.
+    return turns.mapInArrow(
+        _digests,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long",
     )

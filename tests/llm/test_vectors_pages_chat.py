@@ -68,3 +68,14 @@ def test_chat_round_trip_and_full_examples(spark):
     examples = chat_format.full_examples(formatted, formatted.select("conv_id", "position")).collect()
     assert len(examples) == 3
     assert all(text.startswith(e.context + e.reply) for e in examples)
+
+
+def test_loss_text_is_read_from_examples_with_their_context(spark):
+    # Made-up turns; a conversation without an id is one, too.
+    turns = [(c, i, "assistant" if i % 2 else "user", f"{c} <s> {i}") for c in (None, 5) for i in range(6)]
+    formatted = chat_format.prefix_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    examples = chat_format.full_examples(formatted, formatted.where("position > 2").select("conv_id", "position")).collect()
+    assert {(e.conv_id, e.target, e.context.count(chat_format.OPEN)) for e in examples} == {(c, n, n - 1) for c in (None, 5) for n in (4, 6)}
+    # Another context moves the trainable span, so it must be part of what is read.
+    got = {r.conv_id: r for r in chat_format.read_back(formatted).collect()}
+    assert all(got[c].loss_sha256 == hashlib.sha256("".join(f"{c} <s> {i}" for i in (1, 3, 5)).encode()).hexdigest() for c in (None, 5))
