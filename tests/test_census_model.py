@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tablewise import session
 from tablewise.plans import census_jobs
 from tablewise.plans import census_model as cm
 from tablewise.plans.census_data import prepare_census
@@ -190,3 +191,9 @@ def test_leaf_prediction_is_majority_training_label(spark, fitted_tree, data_dir
         assert by_label.get(prediction[leaf_id], 0) == top
     train_rows = {n["node_id"]: n["train_rows"] for n in nodes}
     assert all(sum(v.values()) == train_rows[k] for k, v in per_leaf.items())
+
+
+def test_more_training_rows_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "TRAINING_ROWS", 10)
+    assert session.training_layout(spark.range(500), "id").rdd.getNumPartitions() == 50
+    assert session.training_layout(spark.range(20), "id").rdd.getNumPartitions() == session.TRAINING_PARTITIONS
