@@ -131,6 +131,23 @@ def test_forest_partial_dependence_equals_forcing_each_value(spark, data_dir):
         assert r.n_rows == known.n_rows and abs(r.mean_score - known.mean_score) < 1e-9
 
 
+def test_forest_partial_dependence_counts_rows_of_every_batch(spark, data_dir):
+    data = prepare_census(spark, data_dir, new_output_dir(spark, "test-forest-batches"))
+    fitted = cm.fit_classifier(data.train, cm.census_forest().setNumTrees(3).setMaxDepth(4))
+    nodes = cm.node_table(spark, fitted, new_output_dir(spark, "test-forest-batches-model"))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    found = []
+    try:
+        for rows in (before, "20"):
+            spark.conf.set(size, rows)
+            table = cm.forest_partial_dependence(spark, fitted, nodes, data.train, data.test)
+            found.append(sorted(map(tuple, table.collect())))
+    finally:
+        spark.conf.set(size, before)
+    assert found[0] == found[1] and len(found[0]) > 50
+
+
 def test_class_scores_laws(spark, data_dir):
     scores = census_jobs.census_class_scores(spark, data_dir)
     bad = scores.where(
