@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tablewise.plans import candidates, census_jobs
@@ -75,3 +75,27 @@ def test_deployed_winner_is_the_best_of_its_search(spark, sf01, tmp_path, algori
     }
     assert {r[0] for r in scored.select("predicted_label").distinct().collect()} <= {"<=50K", ">50K"}
     assert spark.read.parquet(f"{out}/leaderboard").where("rank = 1").first().training_job_name == winner.training_job_name
+
+
+@pytest.mark.parametrize(("categorical", "slots"), [(["group", "rare"], 3), (["rare"], 1)])
+def test_robust_scaling_gets_no_slot_that_it_turns_into_zeros(spark, categorical, slots):
+    # Made-up rows: half are in group a, 40 % in b, 10 % in c; one in 20 is rare.
+    rows = spark.createDataFrame(
+        [("aaaaabbbbc"[i % 10], "yes" if i % 20 == 0 else "no", float(i), "<=50K" if i % 3 else ">50K") for i in range(200)],
+        "group string, rare string, amount double, label string",
+    )
+    params = {"encode": "onehot", "scale": "robust", "algorithm": "boosted_trees", "rounds": "2"}
+    stages = candidates.candidate_pipeline(params, categorical, ["amount"]).getStages()
+    scaled = Pipeline(stages=stages[:-1]).fit(rows).transform(rows)
+    vectors = [r.features.toArray() for r in scaled.select("features").collect()]
+    assert {len(v) for v in vectors} == {slots}
+    assert all(len({v[i] for v in vectors}) > 1 for i in range(slots))
+    fitted = candidates.fit_candidate(params, rows, categorical, ["amount"])
+    assert fitted.transform(rows.drop("label")).where("predicted_label is null").count() == 0
+
+
+def test_training_rows_of_a_winner_are_dealt_out_evenly(spark):
+    rows = spark.range(0, 40_000, numPartitions=1).withColumnRenamed("id", "line_id")
+    sizes = [r["count"] for r in candidates.equal_parts(rows, "line_id").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 40_000 and max(sizes) < 1.2 * min(sizes)
